@@ -141,7 +141,8 @@ def medallion_refresh(spark: SparkSession, root: str, warehouse: str | None = No
     return storage.read_snapshot(spark, f"{warehouse}/gold_mart", schemas.GOLD_MART)
 
 
-STATE_TABLES = {"governance": schemas.GOVERNANCE, "favorites": schemas.FAVORITES, "visuals": schemas.VISUALS}
+STATE_TABLES = {"governance_records": schemas.GOVERNANCE, "favorite_pins": schemas.FAVORITES,
+                "visual_embeds": schemas.VISUALS}
 
 
 def init_state_tables(spark: SparkSession, state_root: str) -> DataFrame:
@@ -466,3 +467,69 @@ def monthly_grants(spark: SparkSession, root: str) -> DataFrame:
 def tag_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Current apps per tag."""
     return reports.tag_inventory(refine.current_app_records(_t(spark, root, "app_extracts"), ["tags"]))
+
+
+# ---------------------------------------------------------------- graphs, models, generators
+
+def identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Person id (smallest account id of its component) for every directory account."""
+    from dashgov.operators.graph import identity_resolution as resolve
+    return resolve(_t(spark, root, "directory_users"))
+
+
+def app_sprawl_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of current apps that are copies of one another."""
+    from dashgov.operators.graph import app_sprawl_clusters as clusters
+    return clusters(_silver_apps(spark, root))
+
+
+def persona_suggestion(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested persona and confidence for catalog apps without one."""
+    from dashgov.operators.ml import persona_suggestion as suggest
+    return suggest(_catalog(spark, root), _t(spark, root, "governance_records"))
+
+
+def persona_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of the persona suggestion against the most-frequent-label baseline."""
+    from dashgov.operators.ml import persona_model_report as report
+    return report(_catalog(spark, root), _t(spark, root, "governance_records"))
+
+
+def approval_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Approval probability of every pending catalog app."""
+    from dashgov.operators.ml import approval_prediction as predict
+    return predict(_catalog(spark, root), _t(spark, root, "governance_records"))
+
+
+def synthetic_workspaces(spark: SparkSession, root: str, n: int | None = None, platform: str = "Qlik",
+                         seed: int = 42) -> DataFrame:
+    """Stand-in workspaces of one platform; by default as many as the source holds records."""
+    from dashgov.operators.synthetic import generate_workspaces
+    ws = _t(spark, root, "bi_workspaces")
+    n = ws.count() if n is None else n
+    return generate_workspaces(spark, ws, n, platform, seed)
+
+
+def synthetic_apps(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
+                   clock: _dt.datetime = schemas.DEFAULT_CLOCK) -> DataFrame:
+    """Stand-in apps on existing workspaces; by default as many as the source holds extract records."""
+    from dashgov.operators.synthetic import generate_apps
+    n = _t(spark, root, "app_extracts").count() if n is None else n
+    return generate_apps(spark, _silver_workspaces(spark, root), n, seed, clock)
+
+
+def synthetic_users(spark: SparkSession, root: str, n: int | None = None, seed: int = 42) -> DataFrame:
+    """Stand-in directory users; by default as many as the directory holds."""
+    from dashgov.operators.synthetic import generate_users
+    users = _t(spark, root, "directory_users")
+    n = users.count() if n is None else n
+    return generate_users(spark, users, n, seed)
+
+
+def synthetic_access(spark: SparkSession, root: str, n: int | None = None, seed: int = 42,
+                     clock: _dt.datetime = schemas.DEFAULT_CLOCK) -> DataFrame:
+    """Stand-in grants between existing users and workspaces; by default as many as the source holds."""
+    from dashgov.operators.synthetic import generate_access
+    n = _t(spark, root, "access_grants").count() if n is None else n
+    return generate_access(spark, _t(spark, root, "directory_users"), _silver_workspaces(spark, root), n, seed,
+                           clock)
