@@ -201,7 +201,7 @@ def browse_catalog(spark: SparkSession, root: str, user_email: str | None = DEFA
     return cat.order_by_last_action(_served(spark, root, user_email, space, platform, environment, persona))
 
 
-def catalog_search(spark: SparkSession, root: str, term: str = "revenue", literal: bool = False,
+def catalog_search(spark: SparkSession, root: str, term: str = "scorecard", literal: bool = False,
                    user_email: str | None = DEFAULT_VIEWER, space: str = "All", platform: str = "All",
                    environment: str = "All", persona: str = "All") -> DataFrame:
     """Served rows whose app name or id matches ``term`` (regular expression unless ``literal``)."""

@@ -391,7 +391,7 @@ QUERIES: dict[str, str] = {
         WHERE t.rank <= 20""",
     "monthly_grants": f"""SELECT CAST(date_trunc('month', {parse_ts('granted_at')}) AS DATE) AS month, platform, role,
                count(*) AS grants, count(DISTINCT user_id) AS users FROM access_grants GROUP BY 1, 2, 3""",
-    "tag_inventory": f"""WITH {CURRENT_RECORDS},
+    "tag_inventory": f"""WITH {CURRENT_RECORDS.replace("platform NULLS LAST", "platform NULLS LAST, extracted_at, landed_at, batch_id, tags NULLS FIRST")},
         t AS (SELECT DISTINCT app_id, lower({strip('x')}) AS tag FROM current_records, unnest(tags) AS u(x))
         SELECT tag, count(*) AS apps FROM t WHERE tag IS NOT NULL AND tag <> '' GROUP BY tag""",
     "governance_coverage": f"""WITH {CATALOG}
@@ -462,15 +462,15 @@ QUERIES: dict[str, str] = {
         u AS (SELECT DISTINCT login FROM logins WHERE login IS NOT NULL),
         s AS (SELECT u.login, coalesce(u.login IN (SELECT email FROM steward_list), false) AS is_steward,
                      lower({display('u.login')}) AS k FROM u)
+        SELECT login, is_steward, total, pending, total - pending AS reviewed FROM (
         SELECT s.login, s.is_steward,
                CASE WHEN s.is_steward THEN (SELECT count(*) FROM cg)
                     ELSE (SELECT count(*) FROM cg WHERE {public('space_name')} OR lower(app_owner_name) = s.k) END
                  AS total,
                CASE WHEN s.is_steward THEN (SELECT count(*) FROM cg WHERE pend)
                     ELSE (SELECT count(*) FROM cg WHERE pend AND ({public('space_name')}
-                                                             OR lower(app_owner_name) = s.k)) END AS pending,
-               total - pending AS reviewed
-        FROM s""",
+                                                             OR lower(app_owner_name) = s.k)) END AS pending
+        FROM s)""",
     "init_state_tables": """SELECT 'governance_records' AS table_name, count(*) AS row_count FROM governance_records
         UNION ALL SELECT 'favorite_pins', count(*) FROM favorite_pins
         UNION ALL SELECT 'visual_embeds', count(*) FROM visual_embeds""",
