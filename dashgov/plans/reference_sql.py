@@ -471,6 +471,35 @@ QUERIES: dict[str, str] = {
                     ELSE (SELECT count(*) FROM cg WHERE pend AND ({public('space_name')}
                                                              OR lower(app_owner_name) = s.k)) END AS pending
         FROM s)""",
+    "review_edits_stream": f"""WITH {VALIDATED},
+        stored AS (
+          SELECT app_id, coalesce(approved_status, 'Pending') AS approved_status,
+                 coalesce(persona, 'Unassigned') AS persona, coalesce(documentation_link, '') AS documentation_link,
+                 coalesce(kpi_definitions_link, '') AS kpi_definitions_link,
+                 coalesce(work_instructions_link, '') AS work_instructions_link
+          FROM governance_records),
+        seq AS (
+          SELECT a.app_id, a.submitted_at, a.edit_id,
+                 a.approved_status, a.persona, a.documentation_link, a.kpi_definitions_link, a.work_instructions_link,
+                 lag(a.approved_status) OVER w AS p1, lag(a.persona) OVER w AS p2,
+                 lag(a.documentation_link) OVER w AS p3, lag(a.kpi_definitions_link) OVER w AS p4,
+                 lag(a.work_instructions_link) OVER w AS p5, row_number() OVER w AS rn
+          FROM accepted a WINDOW w AS (PARTITION BY a.app_id ORDER BY a.submitted_at, a.edit_id)),
+        applied AS (
+          SELECT q.* FROM seq q LEFT JOIN stored s ON q.app_id = s.app_id
+          WHERE (q.rn = 1 AND (s.app_id IS NULL
+                 OR (q.approved_status, q.persona, q.documentation_link, q.kpi_definitions_link,
+                     q.work_instructions_link)
+                    IS DISTINCT FROM (s.approved_status, s.persona, s.documentation_link, s.kpi_definitions_link,
+                                      s.work_instructions_link)))
+             OR (q.rn > 1 AND (q.approved_status, q.persona, q.documentation_link, q.kpi_definitions_link,
+                               q.work_instructions_link) IS DISTINCT FROM (q.p1, q.p2, q.p3, q.p4, q.p5))),
+        last_applied AS (
+          SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY app_id
+              ORDER BY submitted_at DESC, edit_id DESC) AS r FROM applied) WHERE r = 1)
+        SELECT {GOV_COLS}, last_updated FROM governance_records
+        WHERE app_id NOT IN (SELECT app_id FROM last_applied)
+        UNION ALL SELECT {GOV_COLS}, submitted_at FROM last_applied""",
     "init_state_tables": """SELECT 'governance_records' AS table_name, count(*) AS row_count FROM governance_records
         UNION ALL SELECT 'favorite_pins', count(*) FROM favorite_pins
         UNION ALL SELECT 'visual_embeds', count(*) FROM visual_embeds""",
