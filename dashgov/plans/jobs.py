@@ -162,19 +162,20 @@ def init_state_tables(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def unified_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Every provider's landed app export read with the entity schema and stacked by name."""
-    landed = _t(spark, root, "app_extracts")
-    platforms = [r[0] for r in landed.select("platform").distinct().collect()]
-    frames = [provider_extract(landed.where(F.col("platform") == p), p) for p in platforms]
-    return union_providers(frames)
+    """Every provider's landed app export read with the entity schema and stacked by name.
+
+    The landed table holds each provider's export as the rows of its platform,
+    so one scan projected to the entity schema is already the stacked union
+    (every row kept, duplicates included) without a pass per provider. Exports
+    that arrive as separate tables are stacked with ``union_providers``.
+    """
+    return union_providers([provider_extract(_t(spark, root, "app_extracts"))])
 
 
 def build_catalog(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build and publish the ten-column catalog from all providers; create missing state tables."""
     warehouse = warehouse or run_folder(spark, "catalog")
-    landed = _t(spark, root, "app_extracts")
-    platforms = [r[0] for r in landed.select("platform").distinct().collect()]
-    apps = union_providers([landed.where(F.col("platform") == p) for p in platforms])
+    apps = union_providers([_t(spark, root, "app_extracts")])
     catalog = refine.build_catalog(refine.silver_apps(apps), _silver_workspaces(spark, root))
     storage.publish(catalog, f"{warehouse}/catalog")
     for name, schema in STATE_TABLES.items():
