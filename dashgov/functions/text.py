@@ -13,8 +13,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace of any kind (not only blanks); NULL stays NULL."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing whitespace of any kind (tabs, line breaks, no-break and other
+    Unicode spaces, not only blanks); NULL stays NULL."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def environment_tag(workspace_name: Column | str) -> Column:
@@ -49,7 +50,7 @@ def name_key(app_name: Column | str) -> Column:
 
     NULL or blank names give NULL so that they never group together.
     """
-    k = F.regexp_replace(strip_whitespace(F.lower(_col(app_name))), r"\s+", " ")
+    k = F.regexp_replace(strip_whitespace(F.lower(_col(app_name))), r"(?U)\s+", " ")
     return F.when(k == "", F.lit(None).cast("string")).otherwise(k)
 
 

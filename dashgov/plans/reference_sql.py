@@ -19,8 +19,12 @@ def parse_ts(x: str) -> str:
             f"ELSE TRY_CAST({x} AS TIMESTAMP) END)")
 
 
+# Unicode White_Space characters, the set that surrounding whitespace is stripped of.
+WS = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
 def strip(x: str) -> str:
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
 
 
 def display(x: str) -> str:
@@ -350,7 +354,7 @@ QUERIES: dict[str, str] = {
               FROM silver_apps a LEFT JOIN governance_records g ON a.app_id = g.app_id GROUP BY 1)
         SELECT owner_key, apps, pending, CAST(dense_rank() OVER (ORDER BY apps DESC) AS INTEGER) AS rank FROM o""",
     "duplicate_app_names": f"""WITH {SILVER_APPS},
-        k AS (SELECT *, regexp_replace({strip('lower(app_name)')}, '\\s+', ' ', 'g') AS name_key FROM silver_apps)
+        k AS (SELECT *, regexp_replace({strip('lower(app_name)')}, '{WS}+', ' ', 'g') AS name_key FROM silver_apps)
         SELECT name_key, count(*) AS apps, count(DISTINCT workspace_id) AS workspaces,
                list_sort(list_distinct(list(platform) FILTER (WHERE platform IS NOT NULL))) AS platforms
         FROM k WHERE name_key IS NOT NULL AND name_key <> '' GROUP BY name_key HAVING count(*) >= 2""",

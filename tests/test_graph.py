@@ -96,7 +96,7 @@ def test_components_on_a_long_chain(spark):
 def test_sprawl_clusters_match_union_find(spark, data_dir, table_set):
     path = f"{data_dir}/{table_set}"
     sql = f"""WITH {reference_sql.SILVER_APPS}
-        SELECT app_id, nullif(regexp_replace({reference_sql.strip('lower(app_name)')}, '\\s+', ' ', 'g'), '') AS k,
+        SELECT app_id, nullif(regexp_replace({reference_sql.strip('lower(app_name)')}, '{reference_sql.WS}+', ' ', 'g'), '') AS k,
                lower(app_owner_name) AS o, workspace_id FROM silver_apps"""
     rows = duck(path).execute(sql).fetchall()
     ids = [r[0] for r in rows]
