@@ -29,6 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     """A local session for development and tests (no web UI)."""
     b = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
          .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for k, v in RECOMMENDED_CONF.items():
         b = b.config(k, v)
