@@ -45,6 +45,17 @@ def apply_favorite_toggles(pins: DataFrame, toggles: DataFrame) -> DataFrame:
     return kept.unionByName(adds.select(*PAIR, F.col("requested_at").alias("added_at")))
 
 
+def add_favorites(pins: DataFrame, adds: DataFrame) -> DataFrame:
+    """Append one pin per request row ``(user_email, app_id, requested_at)``; repeats are kept."""
+    return pins.select(*PAIR, "added_at").unionByName(
+        adds.select(*PAIR, F.col("requested_at").alias("added_at")))
+
+
+def remove_favorites(pins: DataFrame, removes: DataFrame) -> DataFrame:
+    """Drop every pin of each requested ``(user_email, app_id)`` pair."""
+    return pins.join(removes.select(*PAIR).distinct(), PAIR, "left_anti")
+
+
 def with_visual_defaults(visuals: DataFrame) -> DataFrame:
     """Width 'Half' and height 400 where they are missing."""
     return visuals.withColumns({"grid_width": F.coalesce("grid_width", F.lit(DEFAULT_WIDTH)),
@@ -97,6 +108,41 @@ def classify_visual_changes(changes: DataFrame) -> DataFrame:
     return changes.withColumns({"reason": reason, "valid": reason.isNull()})
 
 
+def add_visuals(visuals: DataFrame, adds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append each valid snippet with width 'Half', height 400 and its request time.
+
+    Returns ``(next_visuals, rejected)``; a snippet without ``<iframe`` is rejected.
+    """
+    ok = F.coalesce(is_iframe(F.col("iframe_code")), F.lit(False))
+    new_rows = adds.where(ok).select(*VISUAL_KEY, F.lit(DEFAULT_WIDTH).alias("grid_width"),
+                                     F.lit(DEFAULT_HEIGHT).cast("int").alias("height_px"),
+                                     F.col("requested_at").alias("added_at"))
+    cols = ["user_email", "iframe_code", "grid_width", "height_px", "added_at"]
+    rejected = adds.where(~ok).select(*VISUAL_KEY, F.lit("not_iframe").alias("reason"))
+    return visuals.select(*cols).unionByName(new_rows), rejected
+
+
+def resize_visuals(visuals: DataFrame, resizes: DataFrame) -> DataFrame:
+    """Set width and height of every stored row of a key to its last valid resize (by ``seq``).
+
+    Rows keep their ``added_at``; a resize of a key with no stored row inserts nothing.
+    """
+    ok = F.coalesce(valid_width(F.col("grid_width")) & valid_height(F.col("height_px")), F.lit(False))
+    last = resizes.where(ok).groupBy(*VISUAL_KEY).agg(
+        F.max(F.struct(F.col("seq").alias("seq"), F.col("grid_width").alias("w"),
+                       F.col("height_px").alias("h"))).alias("_r"))
+    j = visuals.join(last, VISUAL_KEY, "left")
+    hit = F.col("_r").isNotNull()
+    return j.select("user_email", "iframe_code",
+                    F.when(hit, F.col("_r.w")).otherwise(F.col("grid_width")).alias("grid_width"),
+                    F.when(hit, F.col("_r.h")).otherwise(F.col("height_px")).alias("height_px"), "added_at")
+
+
+def remove_visuals(visuals: DataFrame, removes: DataFrame) -> DataFrame:
+    """Drop every stored row of each requested ``(user_email, iframe_code)``."""
+    return visuals.join(removes.select(*VISUAL_KEY).distinct(), VISUAL_KEY, "left_anti")
+
+
 def apply_visual_changes(visuals: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply ordered add, resize and remove requests; returns ``(next_visuals, rejected)``.
 
