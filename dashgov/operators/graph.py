@@ -4,8 +4,9 @@ Records that share a key are linked. Instead of pairing the records of a key
 (quadratic in a hot key), each record is linked to a key node, and the
 smallest record id is propagated record -> key -> record until nothing
 changes (hash-to-min label propagation). Each round is two grouped minima,
-combined map-side, and the labels are checkpointed to the shared folder so
-the lineage stays short and a lost executor recomputes one round only.
+combined map-side, and the labels are written as a table in the shared
+folder so the lineage stays short and a lost executor recomputes one round
+only. Keys held by a single record are dropped first: they link nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dashgov.session import checkpoint_dir
+from dashgov.session import materialize, remove_own_folder
 
 
 def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -22,20 +23,33 @@ def connected_components(links: DataFrame, nodes: DataFrame, max_rounds: int = 1
     ``nodes`` has a ``node`` column; ``links`` has ``node`` and ``key`` (a node
     may hold several keys; a NULL key links nothing). Returns ``node, component``.
     """
-    checkpoint_dir(nodes.sparkSession)
-    links = links.where(F.col("key").isNotNull()).select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+    spark = nodes.sparkSession
+    links = links.where(F.col("key").isNotNull()).select("node", "key").distinct()
+    # A key held by one node links nothing; most nodes are then alone and skip the rounds.
+    shared = links.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("key")
+    links, links_folder = materialize(links.join(shared, "key", "left_semi"), "components-links")
+    labels, folder = materialize(links.select("node").distinct().withColumn("component", F.col("node")),
+                                 "components-labels")
     for _ in range(max_rounds):
         key_min = links.join(labels, "node").groupBy("key").agg(F.min("component").alias("_k"))
         cand = links.join(key_min, "key").groupBy("node").agg(F.min("_k").alias("_c"))
-        nxt = labels.join(cand, "node", "left").select(
+        hop = labels.join(cand, "node", "left").select(
             "node", F.least(F.col("component"), F.coalesce(F.col("_c"), F.col("component"))).alias("component"),
-            (F.col("_c") < F.col("component")).alias("_changed"))
-        nxt = nxt.checkpoint()
-        changed = nxt.where("_changed").limit(1).count()
+            F.coalesce(F.col("_c") < F.col("component"), F.lit(False)).alias("_changed"))
+        # Pointer jumping: a node also takes its label's label, so long chains converge in
+        # about log(length) rounds instead of length / 2.
+        parent = hop.select(F.col("node").alias("_p"), F.col("component").alias("_pc"))
+        nxt = hop.join(parent, hop["component"] == parent["_p"], "left").select(
+            "node", F.least(F.col("component"), F.coalesce(F.col("_pc"), F.col("component"))).alias("component"),
+            (F.col("_changed") | F.coalesce(F.col("_pc") < F.col("component"), F.lit(False))).alias("_changed"))
+        nxt, nxt_folder = materialize(nxt, "components-labels")
+        remove_own_folder(spark, folder)
+        folder = nxt_folder
         labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels
+        if nxt.where("_changed").limit(1).count() == 0:
+            remove_own_folder(spark, links_folder)
+            return nodes.select("node").distinct().join(labels, "node", "left").select(
+                "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

@@ -64,3 +64,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared work folder for one run of a job."""
     return f"{checkpoint_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a parquet table in a new folder of the shared work folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the rows once
+    (a reliable checkpoint of an unpersisted plan computes it twice: once for
+    the action, once to write the files). The reread plan also carries exact
+    sizes for adaptive execution. Returns ``(table, folder)``.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder), folder
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run created with ``materialize`` once nothing reads it any more."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
