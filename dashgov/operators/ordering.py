@@ -4,9 +4,9 @@ A window with no partition (or a few large partitions) sorts everything in a
 single task. Here rows are range-partitioned and sorted, each row takes its
 position inside its partition from ``monotonically_increasing_id`` (partition
 index in the upper bits, row index in the lower 33), and per-partition counts,
-one small row per partition, give the offsets. The sorted data is checkpointed
-to the shared checkpoint folder first, so that the counts and the rows come
-from the same materialisation.
+one small row per partition, give the offsets. The tagged rows are written
+as a table in the shared work folder first, so that the counts and the rows
+come from the same materialisation.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dashgov.session import checkpoint_dir
+from dashgov.session import materialize
 
 _LOW = (1 << 33) - 1
 
@@ -28,10 +28,9 @@ def position_in_order(df: DataFrame, order: Sequence[Column | str], group: Seque
     Rows equal in the whole order take consecutive positions in an unspecified
     but fixed order. The result carries every input column plus ``name``.
     """
-    checkpoint_dir(df.sparkSession)
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
     sorted_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    tagged = sorted_df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged, _ = materialize(sorted_df.withColumn("_mid", F.monotonically_increasing_id()), "ordered")
     tagged = tagged.withColumns({"_pid": F.shiftright("_mid", 33),
                                  "_local": F.col("_mid").bitwiseAND(F.lit(_LOW)) + 1})
     # One row per (partition, group): the only rows the offset window sees.
