@@ -125,3 +125,14 @@ def edit_conflicts(validated: DataFrame) -> DataFrame:
     out = editors.where(F.col("editors") >= 2).join(tuples.where(F.col("_tuples") >= 2), "app_id") \
         .join(win, "app_id")
     return out.select("app_id", "editors", "winner", "winning_status")
+
+
+def rejection_report(validated: DataFrame) -> DataFrame:
+    """Rejected edits per editor, reason and submission day, with the distinct apps they targeted.
+
+    An edit failing several rules counts once under each of its reasons.
+    """
+    r = validated.where(~F.col("accepted")).select(
+        "editor", "app_id", F.to_date("submitted_at").alias("day"), F.explode("reasons").alias("reason"))
+    return r.groupBy("editor", "reason", "day").agg(F.count(F.lit(1)).alias("rejected_edits"),
+                                                    F.count_distinct("app_id").alias("apps"))

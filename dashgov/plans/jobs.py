@@ -282,6 +282,13 @@ def steward_activity(spark: SparkSession, root: str) -> DataFrame:
     return governance.steward_activity(v)
 
 
+def review_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected review edits per editor, reason and day."""
+    v = governance.validate_edits(_t(spark, root, "review_edits"), _t(spark, root, "steward_list"),
+                                  _silver_apps(spark, root))
+    return governance.rejection_report(v)
+
+
 def edit_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Apps whose accepted edits from different stewards disagree, with the winning editor."""
     v = governance.validate_edits(_t(spark, root, "review_edits"), _t(spark, root, "steward_list"),
@@ -420,6 +427,11 @@ def app_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return history.app_history_scd2(_t(spark, root, "app_extracts"))
 
 
+def workspace_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history of each workspace's name, type and department."""
+    return history.workspace_history_scd2(_t(spark, root, "bi_workspaces"))
+
+
 def app_changes_between_batches(spark: SparkSession, root: str, d1: int = 300, d2: int = 500) -> DataFrame:
     """Apps added, removed and changed between two extract days."""
     return history.app_changes_between_batches(_t(spark, root, "app_extracts"), d1, d2)

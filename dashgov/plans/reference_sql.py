@@ -504,6 +504,29 @@ QUERIES: dict[str, str] = {
         SELECT {GOV_COLS}, last_updated FROM governance_records
         WHERE app_id NOT IN (SELECT app_id FROM last_applied)
         UNION ALL SELECT {GOV_COLS}, submitted_at FROM last_applied""",
+    "review_rejections": f"""WITH {VALIDATED},
+        r AS (SELECT editor, app_id, CAST(submitted_at AS DATE) AS day, unnest(reasons) AS reason
+              FROM validated WHERE len(reasons) > 0)
+        SELECT editor, reason, day, count(*) AS rejected_edits, count(DISTINCT app_id) AS apps
+        FROM r GROUP BY editor, reason, day""",
+    "workspace_history_scd2": """WITH d AS (
+          SELECT DISTINCT workspace_id, platform, extracted_at, workspace_name, workspace_type, department
+          FROM bi_workspaces WHERE workspace_id IS NOT NULL),
+        r AS (
+          SELECT *, lag(workspace_name) OVER w AS pn, lag(workspace_type) OVER w AS pt,
+                 lag(department) OVER w AS pd, row_number() OVER w AS rn
+          FROM d WINDOW w AS (PARTITION BY workspace_id, platform ORDER BY extracted_at NULLS LAST,
+                              workspace_name DESC NULLS FIRST, workspace_type DESC NULLS FIRST,
+                              department DESC NULLS FIRST)),
+        s AS (SELECT * FROM r WHERE rn = 1 OR workspace_name IS DISTINCT FROM pn
+                OR workspace_type IS DISTINCT FROM pt OR department IS DISTINCT FROM pd),
+        v AS (SELECT workspace_id, platform,
+                     CAST(row_number() OVER (PARTITION BY workspace_id, platform ORDER BY rn) AS INTEGER) AS version,
+                     workspace_name, workspace_type, department, extracted_at AS valid_from,
+                     lead(extracted_at) OVER (PARTITION BY workspace_id, platform ORDER BY rn) AS valid_to FROM s)
+        SELECT *, CASE WHEN regexp_matches(workspace_name, '\\[.*?\\]')
+                       THEN regexp_extract(workspace_name, '\\[(.*?)\\]', 1) ELSE 'Unknown' END AS environment,
+               valid_to IS NULL AS is_current FROM v""",
     "init_state_tables": """SELECT 'governance_records' AS table_name, count(*) AS row_count FROM governance_records
         UNION ALL SELECT 'favorite_pins', count(*) FROM favorite_pins
         UNION ALL SELECT 'visual_embeds', count(*) FROM visual_embeds""",
