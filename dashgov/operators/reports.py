@@ -183,8 +183,10 @@ def visibility_kpis_per_user(users: DataFrame, stewards: DataFrame, catalog: Dat
     j = catalog.join(governance.select("app_id", "approved_status"), "app_id", "left")
     pend = _pending(F.col("approved_status"))
     pub = public_app(F.col("space_name"))
-    totals = j.agg(F.count(F.lit(1)).alias("_all"), F.count(F.when(pend, 1)).alias("_all_pending"),
-                   F.count(F.when(pub, 1)).alias("_pub"), F.count(F.when(pub & pend, 1)).alias("_pub_pending"))
+    # The catalog-wide counts are one scalar subquery, computed once and read as a constant per login.
+    totals = j.select(F.struct(F.count(F.lit(1)).alias("all"), F.count(F.when(pend, 1)).alias("all_pending"),
+                               F.count(F.when(pub, 1)).alias("pub"),
+                               F.count(F.when(pub & pend, 1)).alias("pub_pending"))).scalar()
     owned = j.where(~pub & F.col("app_owner_name").isNotNull()).groupBy(
         F.lower("app_owner_name").alias("_key")).agg(F.count(F.lit(1)).alias("_own"),
                                                      F.count(F.when(pend, 1)).alias("_own_pending"))
@@ -193,10 +195,8 @@ def visibility_kpis_per_user(users: DataFrame, stewards: DataFrame, catalog: Dat
     u = logins.join(s, "login", "left").withColumn("is_steward", F.coalesce("is_steward", F.lit(False)))
     u = u.withColumn("_key", F.lower(display_name("login")))
     u = u.join(owned, "_key", "left")
-    # ``totals`` is one row by construction: the join only appends its four numbers.
-    u = u.withColumn("_one", F.lit(1)).join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-    total = F.when(F.col("is_steward"), F.col("_all")).otherwise(F.col("_pub") + F.coalesce("_own", F.lit(0)))
-    pending = F.when(F.col("is_steward"), F.col("_all_pending")).otherwise(
-        F.col("_pub_pending") + F.coalesce("_own_pending", F.lit(0)))
+    total = F.when(F.col("is_steward"), totals["all"]).otherwise(totals["pub"] + F.coalesce("_own", F.lit(0)))
+    pending = F.when(F.col("is_steward"), totals["all_pending"]).otherwise(
+        totals["pub_pending"] + F.coalesce("_own_pending", F.lit(0)))
     return u.select("login", "is_steward", total.alias("total"), pending.alias("pending"),
                     (total - pending).alias("reviewed"))
