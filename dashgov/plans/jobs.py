@@ -21,7 +21,8 @@ from dashgov.session import run_folder
 from dashgov.sources import storage
 from dashgov.sources.readers import provider_extract, read_table, union_providers
 
-DEFAULT_VIEWER = "soren.ashley@corp.lumenfield.example"
+# Without a user e-mail the catalog is served as to an anonymous viewer: public apps only.
+DEFAULT_VIEWER = None
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:

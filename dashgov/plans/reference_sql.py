@@ -8,7 +8,6 @@ multisets. Job parameters are their defaults (viewer, clock, days, k).
 
 from __future__ import annotations
 
-VIEWER = "soren.ashley@corp.lumenfield.example"
 CLOCK = "TIMESTAMP '2026-07-01 00:00:00'"
 
 
@@ -77,10 +76,13 @@ catalog AS (
          coalesce(w.environment, 'Unknown') AS environment
   FROM silver_apps a LEFT JOIN silver_ws w ON a.workspace_id = w.workspace_id AND a.platform = w.platform)"""
 
-SERVED = f"""{CATALOG},
+def served_sql(viewer: str | None) -> str:
+    """The served catalog of one viewer (None: an anonymous viewer) as CTEs ending in ``served``."""
+    login = "CAST(NULL AS VARCHAR)" if viewer is None else "'" + viewer.replace("'", "''") + "'"
+    return f"""{CATALOG},
 viewer AS (
-  SELECT '{VIEWER}' AS login, {display("'" + VIEWER + "'")} AS dname,
-         EXISTS (SELECT 1 FROM steward_list WHERE email = '{VIEWER}') AS steward),
+  SELECT {login} AS login, {display(login)} AS dname,
+         EXISTS (SELECT 1 FROM steward_list WHERE email = {login}) AS steward),
 served AS (
   SELECT EXISTS (SELECT 1 FROM favorite_pins f WHERE f.user_email = v.login AND f.app_id = c.app_id) AS favorite,
          c.app_id, c.platform, c.app_name, c.space_name, coalesce(c.environment, 'Unknown') AS environment,
@@ -151,7 +153,26 @@ matched AS (
 
 PENDING = "(g.approved_status IS NULL OR g.approved_status = 'Pending')"
 
+def serving_queries(viewer: str | None) -> dict[str, str]:
+    """SQL of the serving jobs for one viewer (their other parameters at defaults)."""
+    served = served_sql(viewer)
+    return {
+        "browse_catalog": f"WITH {served} SELECT * FROM served",
+        "catalog_search": f"""WITH {served} SELECT * FROM served
+            WHERE regexp_matches(app_name, '(?i)scorecard') OR regexp_matches(app_id, '(?i)scorecard')""",
+        "review_counts": f"""WITH {served}
+            SELECT count(*) AS total, count(*) FILTER (WHERE approved_status = 'Pending') AS pending,
+                   count(*) FILTER (WHERE approved_status <> 'Pending') AS reviewed FROM served""",
+        "pinned_dashboards": f"""WITH {served}
+            SELECT app_id, platform, app_name,
+                   CASE WHEN platform = 'Power BI' THEN '\U0001F4CA' ELSE '\U0001F4C8' END
+                   || coalesce(' ' || app_name, '') AS label, app_link
+            FROM served WHERE favorite""",
+    }
+
+
 QUERIES: dict[str, str] = {
+    **serving_queries(None),
     "silver_apps": f"WITH {SILVER_APPS} SELECT * FROM silver_apps",
     "silver_workspaces": f"WITH {SILVER_WS} SELECT * FROM silver_ws",
     "build_catalog": f"WITH {CATALOG} SELECT * FROM catalog",
@@ -176,17 +197,6 @@ QUERIES: dict[str, str] = {
         'BI_API_Extract' AS source_system FROM bi_workspaces""",
     "bronze_ingest_directory": f"""SELECT *, {CLOCK} AS ingestion_timestamp, 'BI_API_Extract' AS source_system
         FROM access_grants""",
-    "browse_catalog": f"WITH {SERVED} SELECT * FROM served",
-    "catalog_search": f"""WITH {SERVED} SELECT * FROM served
-        WHERE regexp_matches(app_name, '(?i)scorecard') OR regexp_matches(app_id, '(?i)scorecard')""",
-    "review_counts": f"""WITH {SERVED}
-        SELECT count(*) AS total, count(*) FILTER (WHERE approved_status = 'Pending') AS pending,
-               count(*) FILTER (WHERE approved_status <> 'Pending') AS reviewed FROM served""",
-    "pinned_dashboards": f"""WITH {SERVED}
-        SELECT app_id, platform, app_name,
-               CASE WHEN platform = 'Power BI' THEN '\U0001F4CA' ELSE '\U0001F4C8' END
-               || coalesce(' ' || app_name, '') AS label, app_link
-        FROM served WHERE favorite""",
     "facet_options": f"""WITH {CATALOG},
         vals AS (
           SELECT 'space_name' AS facet, space_name AS value FROM catalog

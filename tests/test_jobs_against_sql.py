@@ -28,3 +28,22 @@ def test_job_matches_sql(spark, table_set, name):
     path, con = table_set
     df = getattr(jobs, name)(spark, path)
     assert_same_rows(df, con, reference_sql.QUERIES[name])
+
+
+SERVING = ["browse_catalog", "catalog_search", "review_counts", "pinned_dashboards"]
+VIEWERS = {
+    "top_pinner": "SELECT user_email FROM favorite_pins GROUP BY user_email ORDER BY count(*) DESC, user_email LIMIT 1",
+    "steward": "SELECT email FROM steward_list ORDER BY email LIMIT 1",
+    "owner": f"""WITH {reference_sql.DIRECTORY}
+        SELECT login FROM named WHERE name_key IN (SELECT lower(owner_name) FROM app_extracts)
+        ORDER BY login LIMIT 1""",
+}
+
+
+@pytest.mark.parametrize("who", sorted(VIEWERS))
+@pytest.mark.parametrize("name", SERVING)
+def test_serving_jobs_for_named_viewers(spark, table_set, name, who):
+    path, con = table_set
+    viewer = con.execute(VIEWERS[who]).fetchone()[0]
+    df = getattr(jobs, name)(spark, path, user_email=viewer)
+    assert_same_rows(df, con, reference_sql.serving_queries(viewer)[name])
