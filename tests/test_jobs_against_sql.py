@@ -11,10 +11,7 @@ import pytest
 from dashgov.plans import jobs, reference_sql
 from tests.compare import assert_same_rows, duck
 
-# Jobs whose SQL describes a result that needs staged input (streams, state tables).
-STAGED = {"bronze_stream_ingest", "incremental_silver_merge", "favorite_state_stream", "review_edits_stream",
-          "new_apps_daily_stream", "init_state_tables"}
-DIRECT = sorted(n for n in reference_sql.QUERIES if n not in STAGED)
+DIRECT = sorted(reference_sql.QUERIES)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
