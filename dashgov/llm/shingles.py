@@ -39,18 +39,18 @@ def text_chunks(column, most: int = CHUNK_BYTES) -> Iterator:
 
 
 @cache
-def _powers(n: int):
+def powers(n: int):
     """Powers of an odd number and of its inverse, modulo 2^64."""
     import numpy as np
     base = 0x9E3779B97F4A7C15
     inverse = pow(base, -1, 1 << 64)
 
-    def powers(x: int):
+    def series(x: int):
         factors = np.full(n + 1, x, dtype=np.uint64)
         factors[0] = 1
         return np.cumprod(factors, dtype=np.uint64)
 
-    return powers(base), powers(inverse)
+    return series(base), series(inverse)
 
 
 @cache
@@ -72,7 +72,7 @@ def word_hashes(data, ends):
     if not n:
         return np.zeros(0, dtype=np.uint64), np.zeros(len(ends) - 1, dtype=np.int64)
     size = 1 << max(20, (n + 1).bit_length())
-    up, down = _powers(size)
+    up, down = powers(size)
     inside = (data != 32) & ((data < 9) | (data > 13))
     starts, stops = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
