@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ZONED = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+_DATE = r"\d{4}-\d{2}-\d{2}"
+_TIME = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
+# Whole texts only: the end of a bare date looks like an offset.
+_PLAIN = rf"^{_DATE}({_TIME})?\z"
+_ZONED = rf"^{_DATE}{_TIME}(Z|z|[+-]\d{{2}}(:?\d{{2}})?)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,7 +28,8 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     t = _col(text)
     zoned = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
                                t.try_cast("timestamp").cast("timestamp_ntz"))
-    return F.when(F.regexp_like(t, F.lit(_ZONED)), zoned).otherwise(t.try_cast("timestamp_ntz"))
+    return F.when(F.regexp_like(t, F.lit(_ZONED)), zoned) \
+        .when(F.regexp_like(t, F.lit(_PLAIN)), t.try_cast("timestamp_ntz"))
 
 
 def day_month_year_label(ts: Column | str) -> Column:

@@ -79,8 +79,8 @@ def workspace_environment_mix(workspaces: DataFrame, apps: DataFrame) -> DataFra
     return j.select("platform", "environment", "workspaces", F.coalesce("apps", F.lit(0)).alias("apps"))
 
 
-NAME_CONVENTION = r"^[^\s\[\]]+( [^\s\[\]]+)* Analytics - [^\s\[\]]+( [^\s\[\]]+)* \[(PROD|UAT|DEV|ACC)\]$"
-SINGLE_END_TAG = r"^[^\[\]]* \[(PROD|UAT|DEV|ACC)\]$"
+NAME_CONVENTION = r"^[^\s\[\]]+( [^\s\[\]]+)* Analytics - [^\s\[\]]+( [^\s\[\]]+)* \[(PROD|UAT|DEV|ACC)\]\z"
+SINGLE_END_TAG = r"^[^\[\]]*\[(PROD|UAT|DEV|ACC)\]\z"
 
 
 def naming_convention_violations(workspaces: DataFrame) -> DataFrame:

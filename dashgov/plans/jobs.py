@@ -9,6 +9,7 @@ folder (``spark.checkpoint.dir``) and return what they read back.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from dashgov import schemas
 from dashgov.operators import catalog as cat
 from dashgov.operators import directory, governance, history, personal, refine, reports
 from dashgov.operators.access import user_roles as _user_roles
-from dashgov.session import run_folder
+from dashgov.session import checkpoint_dir, run_folder
 from dashgov.sources import storage
 from dashgov.sources.readers import provider_extract, read_table, union_providers
 
@@ -37,8 +38,23 @@ def _silver_workspaces(spark, root) -> DataFrame:
     return refine.silver_workspaces(_t(spark, root, "bi_workspaces"))
 
 
+def serving_folder(spark: SparkSession, root: str) -> str:
+    """Where the catalog of the landed tables in ``root`` is published for serving."""
+    return f"{checkpoint_dir(spark)}/serving/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+
+
 def _catalog(spark, root) -> DataFrame:
-    return refine.build_catalog(_silver_apps(spark, root), _silver_workspaces(spark, root))
+    """The published catalog; built on first use. ``build_catalog`` publishes a newer one."""
+    folder = serving_folder(spark, root)
+    if storage.current_version(spark, f"{folder}/catalog") is None:
+        return build_catalog(spark, root)
+    return storage.read_snapshot(spark, f"{folder}/catalog", schemas.CATALOG)
+
+
+def _published(df: DataFrame, folder: str, schema) -> DataFrame:
+    """Overwrite the table in ``folder`` with ``df`` at once, and read it back."""
+    storage.publish(df, folder)
+    return storage.read_snapshot(df.sparkSession, folder, schema)
 
 
 # ---------------------------------------------------------------- bronze
@@ -51,12 +67,12 @@ def append_new_batches(landed: DataFrame, bronze_path: str, batch_key: list[str]
     """
     spark = landed.sparkSession
     todo = landed
-    if storage.path_exists(spark, bronze_path):
-        done = storage.read_appended(spark, bronze_path).select(*batch_key).distinct()
+    done = storage.landed_batches(spark, bronze_path)
+    if done is not None:
         todo = landed.join(done, batch_key, "left_anti")
     if todo.limit(1).count() == 0:
         return 0
-    storage.append(todo, bronze_path)
+    storage.append(todo, bronze_path, batch_key)
     return 1
 
 
@@ -108,19 +124,23 @@ def bronze_ingest_directory(spark: SparkSession, root: str, out: str | None = No
 
 # ---------------------------------------------------------------- silver and gold
 
-def silver_apps(spark: SparkSession, root: str) -> DataFrame:
-    """One typed, current row per app."""
-    return _silver_apps(spark, root)
+def silver_apps(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Overwrite the silver table of apps: one typed, current row per app."""
+    warehouse = warehouse or run_folder(spark, "silver")
+    return _published(_silver_apps(spark, root), f"{warehouse}/silver_apps", schemas.SILVER_APPS)
 
 
-def silver_workspaces(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per (workspace_id, platform) with its environment tag."""
-    return _silver_workspaces(spark, root)
+def silver_workspaces(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Overwrite the silver table of workspaces: one current row per (workspace_id, platform) with its environment."""
+    warehouse = warehouse or run_folder(spark, "silver")
+    return _published(_silver_workspaces(spark, root), f"{warehouse}/silver_workspaces", schemas.SILVER_WORKSPACES)
 
 
-def gold_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Five-column mart: current apps joined to current workspaces on workspace id alone."""
-    return refine.gold_mart(_silver_apps(spark, root), _silver_workspaces(spark, root))
+def gold_mart(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Overwrite the five-column mart: current apps joined to current workspaces on workspace id alone."""
+    warehouse = warehouse or run_folder(spark, "gold")
+    mart = refine.gold_mart(_silver_apps(spark, root), _silver_workspaces(spark, root))
+    return _published(mart, f"{warehouse}/gold_mart", schemas.GOLD_MART)
 
 
 def medallion_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -174,8 +194,11 @@ def unified_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_catalog(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Build and publish the ten-column catalog from all providers; create missing state tables."""
-    warehouse = warehouse or run_folder(spark, "catalog")
+    """Build the ten-column catalog from all providers and publish it for serving; create missing state tables.
+
+    Run it after new extracts have landed: serving reads the newest published catalog.
+    """
+    warehouse = warehouse or serving_folder(spark, root)
     apps = union_providers([_t(spark, root, "app_extracts")])
     catalog = refine.build_catalog(refine.silver_apps(apps), _silver_workspaces(spark, root))
     storage.publish(catalog, f"{warehouse}/catalog")
@@ -245,8 +268,7 @@ def validate_review_edits(spark: SparkSession, root: str, quarantine: str | None
     """Accepted flag and rejection reasons of every submitted edit; rejected edits are quarantined."""
     v = governance.validate_edits(_t(spark, root, "review_edits"), _t(spark, root, "steward_list"),
                                   _silver_apps(spark, root))
-    if quarantine is not None:
-        storage.publish(v.where(~F.col("accepted")), quarantine)
+    storage.publish(v.where(~F.col("accepted")), quarantine or run_folder(spark, "rejected_edits"))
     return v.select("edit_id", "app_id", "accepted", "reasons")
 
 
@@ -267,13 +289,23 @@ def upsert_governance(spark: SparkSession, root: str, clock: _dt.datetime = sche
 
 def review_cycle(spark: SparkSession, root: str, clock: _dt.datetime = schemas.DEFAULT_CLOCK,
                  state_root: str | None = None) -> DataFrame:
-    """Validate, diff and upsert stewards' edits; publish the next governance snapshot and return it."""
+    """Validate, diff and upsert stewards' edits; publish the next governance snapshot and return it.
+
+    A run starts from the newest snapshot in ``state_root``, or from the landed records if there is none. The
+    rejected edits and the catalog served under the new state are published beside it.
+    """
     state_root = state_root or run_folder(spark, "review_cycle")
-    nxt, rejected = governance.review_cycle(_t(spark, root, "review_edits"), _t(spark, root, "governance_records"),
+    before = _t(spark, root, "governance_records")
+    if storage.current_version(spark, f"{state_root}/governance") is not None:
+        before = storage.read_snapshot(spark, f"{state_root}/governance", schemas.GOVERNANCE)
+    nxt, rejected = governance.review_cycle(_t(spark, root, "review_edits"), before,
                                             _t(spark, root, "steward_list"), _silver_apps(spark, root), clock)
     storage.publish(rejected, f"{state_root}/rejected_edits")
-    storage.publish(nxt, f"{state_root}/governance")
-    return storage.read_snapshot(spark, f"{state_root}/governance", schemas.GOVERNANCE)
+    state = _published(nxt, f"{state_root}/governance", schemas.GOVERNANCE)
+    storage.publish(cat.served_rows(_catalog(spark, root), state, _t(spark, root, "favorite_pins"),
+                                    _t(spark, root, "steward_list"), DEFAULT_VIEWER, "All", "All", "All", "All"),
+                    f"{state_root}/served")
+    return state
 
 
 def steward_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -361,7 +361,7 @@ QUERIES: dict[str, str] = {
     "naming_convention_violations": f"""WITH {SILVER_WS}
         SELECT workspace_id, platform, workspace_name,
           CASE WHEN workspace_name IS NULL OR {strip('workspace_name')} = '' OR workspace_name = 'None' THEN 'missing'
-               WHEN NOT regexp_full_match(workspace_name, '[^\\[\\]]* \\[(PROD|UAT|DEV|ACC)\\]') THEN 'tag'
+               WHEN NOT regexp_full_match(workspace_name, '[^\\[\\]]*\\[(PROD|UAT|DEV|ACC)\\]') THEN 'tag'
                WHEN NOT regexp_full_match(workspace_name,
                  '[^\\s\\[\\]]+( [^\\s\\[\\]]+)* Analytics - [^\\s\\[\\]]+( [^\\s\\[\\]]+)* \\[(PROD|UAT|DEV|ACC)\\]')
                  THEN 'format' END AS reason
@@ -408,16 +408,15 @@ QUERIES: dict[str, str] = {
                               WHEN age <= 365 THEN '181-365' ELSE '>365' END AS bucket,
                count(*) AS apps, min(created_at) AS oldest_created_at FROM p GROUP BY 1, 2""",
     "stale_reviews": """WITH r AS (
-          SELECT app_id, extracted_at, app_name, workspace_id, owner_name, platform,
+          SELECT app_id, extracted_at, app_name, workspace_id, owner_name,
                  lag(app_name) OVER w AS pn, lag(workspace_id) OVER w AS pw, lag(owner_name) OVER w AS po,
-                 lag(platform) OVER w AS pp, row_number() OVER w AS rn
+                 row_number() OVER w AS rn
           FROM app_extracts WHERE app_id IS NOT NULL
           WINDOW w AS (PARTITION BY app_id ORDER BY extracted_at NULLS LAST, landed_at NULLS LAST,
                        app_name NULLS LAST, workspace_id NULLS LAST, owner_name NULLS LAST,
                        created_at NULLS LAST, platform NULLS LAST)),
         c AS (SELECT app_id, max(extracted_at) AS changed_at FROM r WHERE rn > 1 AND (
-                app_name IS DISTINCT FROM pn OR workspace_id IS DISTINCT FROM pw OR owner_name IS DISTINCT FROM po
-                OR platform IS DISTINCT FROM pp) GROUP BY app_id)
+                app_name IS DISTINCT FROM pn OR workspace_id IS DISTINCT FROM pw OR owner_name IS DISTINCT FROM po) GROUP BY app_id)
         SELECT g.app_id, g.approved_status, g.last_updated, c.changed_at FROM governance_records g JOIN c USING (app_id)
         WHERE g.last_updated IS NOT NULL AND g.approved_status <> 'Pending' AND c.changed_at > g.last_updated""",
     "app_history_scd2": """WITH r AS (

@@ -8,14 +8,18 @@ has written ``_SUCCESS`` into it. Readers always take the highest committed
 version, so they see either the previous or the new table, never a partial one.
 Uncommitted folders of a failed attempt are ignored and never reused.
 
-Append-only tables (bronze) are plain folders written in ``append`` mode and
-read with ``mergeSchema`` so that a batch carrying a new column widens the table.
+Append-only tables (bronze) get a folder of their own for each load. A parquet
+write moves its files into place one by one, so a stopped load may leave some of
+its rows behind; only loads with ``_SUCCESS`` count, and the others are landed anew.
+Loads are read together with ``mergeSchema``, so that one with a new column widens
+the table.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -95,11 +99,28 @@ def ensure_table(spark: SparkSession, table_path: str, schema: T.StructType) ->
     return True
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Append a batch to an append-only folder (its new files commit atomically as one job)."""
-    df.write.mode("append").parquet(path)
+def committed_loads(spark: SparkSession, path: str) -> list[str]:
+    """Names of the loads of an append-only table that were written completely."""
+    return sorted(n for n in list_children(spark, f"{path}/rows") if path_exists(spark, f"{path}/rows/{n}/_SUCCESS"))
+
+
+def append(df: DataFrame, path: str, batch_key: Sequence[str] = ()) -> None:
+    """Add a load to an append-only table; it becomes visible all at once.
+
+    The distinct values of ``batch_key`` are listed beside the rows first, for ``landed_batches``.
+    """
+    load = f"load-{uuid.uuid4().hex[:12]}"
+    if batch_key:
+        df.select(*batch_key).distinct().write.parquet(f"{path}/batches/{load}")
+    df.write.parquet(f"{path}/rows/{load}")
+
+
+def landed_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """Batch keys of the committed loads, without a read of their rows; None before the first load."""
+    loads = committed_loads(spark, path)
+    return spark.read.parquet(*[f"{path}/batches/{n}" for n in loads]) if loads else None
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """Read an append-only folder, merging the schemas of batches that added columns."""
-    return spark.read.option("mergeSchema", True).parquet(path)
+    """The rows of all committed loads, with the columns of any of them."""
+    return spark.read.option("mergeSchema", True).parquet(*[f"{path}/rows/{n}" for n in committed_loads(spark, path)])
