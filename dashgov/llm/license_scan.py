@@ -33,7 +33,7 @@ STATEMENTS = {
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 # Diagonals at most this far apart belong to one copy.
-DRIFT = 2
+DRIFT = 3
 
 
 def _pairs_of(spark: SparkSession) -> DataFrame:
