@@ -38,14 +38,14 @@ def _silver_workspaces(spark, root) -> DataFrame:
     return refine.silver_workspaces(_t(spark, root, "bi_workspaces"))
 
 
-def serving_folder(spark: SparkSession, root: str) -> str:
+def _serving_folder(spark: SparkSession, root: str) -> str:
     """Where the catalog of the landed tables in ``root`` is published for serving."""
     return f"{checkpoint_dir(spark)}/serving/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
 
 def _catalog(spark, root) -> DataFrame:
     """The published catalog; built on first use. ``build_catalog`` publishes a newer one."""
-    folder = serving_folder(spark, root)
+    folder = _serving_folder(spark, root)
     if storage.current_version(spark, f"{folder}/catalog") is None:
         return build_catalog(spark, root)
     return storage.read_snapshot(spark, f"{folder}/catalog", schemas.CATALOG)
@@ -198,7 +198,7 @@ def build_catalog(spark: SparkSession, root: str, warehouse: str | None = None)
 
     Run it after new extracts have landed: serving reads the newest published catalog.
     """
-    warehouse = warehouse or serving_folder(spark, root)
+    warehouse = warehouse or _serving_folder(spark, root)
     apps = union_providers([_t(spark, root, "app_extracts")])
     catalog = refine.build_catalog(refine.silver_apps(apps), _silver_workspaces(spark, root))
     storage.publish(catalog, f"{warehouse}/catalog")
