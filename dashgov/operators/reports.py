@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dashgov.functions import display_name, name_key, normalise_tag, strip_whitespace, whole_days_between
@@ -83,14 +83,18 @@ NAME_CONVENTION = r"^[^\s\[\]]+( [^\s\[\]]+)* Analytics - [^\s\[\]]+( [^\s\[\]]+
 SINGLE_END_TAG = r"^[^\[\]]*\[(PROD|UAT|DEV|ACC)\]\z"
 
 
+def naming_fault(name: Column) -> Column:
+    """What is wrong with a workspace name: 'missing', 'tag' or 'format'; NULL if it keeps the convention."""
+    missing = name.isNull() | (strip_whitespace(name) == "") | (name == "None")
+    return (F.when(missing, F.lit("missing"))
+            .when(~name.rlike(SINGLE_END_TAG), F.lit("tag"))
+            .when(~name.rlike(NAME_CONVENTION), F.lit("format")))
+
+
 def naming_convention_violations(workspaces: DataFrame) -> DataFrame:
     """Current workspaces whose names break '<department> Analytics - <region> [<ENV>]'."""
-    n = F.col("workspace_name")
-    missing = n.isNull() | (strip_whitespace(n) == "") | (n == "None")
-    reason = (F.when(missing, F.lit("missing"))
-              .when(~n.rlike(SINGLE_END_TAG), F.lit("tag"))
-              .when(~n.rlike(NAME_CONVENTION), F.lit("format")))
-    return workspaces.select(*WS_KEY, "workspace_name", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return workspaces.select(*WS_KEY, "workspace_name", naming_fault(F.col("workspace_name")).alias("reason")) \
+        .where(F.col("reason").isNotNull())
 
 
 def tag_inventory(current_records: DataFrame) -> DataFrame:

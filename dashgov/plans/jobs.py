@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dashgov import schemas
+from dashgov.operators import audit
 from dashgov.operators import catalog as cat
 from dashgov.operators import directory, governance, history, personal, refine, reports
 from dashgov.operators.access import user_roles as _user_roles
-from dashgov.session import checkpoint_dir, run_folder
+from dashgov.session import checkpoint_dir, materialize, run_folder
 from dashgov.sources import storage
 from dashgov.sources.readers import provider_extract, read_table, union_providers
 
@@ -214,16 +215,27 @@ def preview_apps(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
 
 # ---------------------------------------------------------------- serving
 
-def _served(spark, root, user_email, space, platform, environment, persona) -> DataFrame:
-    return cat.served_rows(_catalog(spark, root), _t(spark, root, "governance_records"),
+def _reviews(spark, root, state_root: str | None) -> DataFrame:
+    """The newest review state published in ``state_root``; the landed records if there is none."""
+    if state_root and storage.current_version(spark, f"{state_root}/governance") is not None:
+        return storage.read_snapshot(spark, f"{state_root}/governance", schemas.GOVERNANCE)
+    return _t(spark, root, "governance_records")
+
+
+def _served(spark, root, user_email, space, platform, environment, persona, state_root=None) -> DataFrame:
+    return cat.served_rows(_catalog(spark, root), _reviews(spark, root, state_root),
                            _t(spark, root, "favorite_pins"), _t(spark, root, "steward_list"),
                            user_email, space, platform, environment, persona)
 
 
 def browse_catalog(spark: SparkSession, root: str, user_email: str | None = DEFAULT_VIEWER, space: str = "All",
-                   platform: str = "All", environment: str = "All", persona: str = "All") -> DataFrame:
-    """The governed catalog served to one user, latest review first."""
-    return cat.order_by_last_action(_served(spark, root, user_email, space, platform, environment, persona))
+                   platform: str = "All", environment: str = "All", persona: str = "All",
+                   state_root: str | None = None) -> DataFrame:
+    """The governed catalog served to one user, latest review first.
+
+    ``state_root`` is where ``review_cycle`` or ``review_rounds`` saved the reviews to show.
+    """
+    return cat.order_by_last_action(_served(spark, root, user_email, space, platform, environment, persona, state_root))
 
 
 def catalog_search(spark: SparkSession, root: str, term: str = "scorecard", literal: bool = False,
@@ -295,9 +307,7 @@ def review_cycle(spark: SparkSession, root: str, clock: _dt.datetime = schemas.D
     rejected edits and the catalog served under the new state are published beside it.
     """
     state_root = state_root or run_folder(spark, "review_cycle")
-    before = _t(spark, root, "governance_records")
-    if storage.current_version(spark, f"{state_root}/governance") is not None:
-        before = storage.read_snapshot(spark, f"{state_root}/governance", schemas.GOVERNANCE)
+    before = _reviews(spark, root, state_root)
     nxt, rejected = governance.review_cycle(_t(spark, root, "review_edits"), before,
                                             _t(spark, root, "steward_list"), _silver_apps(spark, root), clock)
     storage.publish(rejected, f"{state_root}/rejected_edits")
@@ -579,3 +589,78 @@ def synthetic_access(spark: SparkSession, root: str, n: int | None = None, seed:
     n = _t(spark, root, "access_grants").count() if n is None else n
     return generate_access(spark, _t(spark, root, "directory_users"), _silver_workspaces(spark, root), n, seed,
                            clock)
+
+
+# ---------------------------------------------------------------- audits
+
+def _validated_edits(spark, root) -> DataFrame:
+    return governance.validate_edits(_t(spark, root, "review_edits"), _t(spark, root, "steward_list"),
+                                     _silver_apps(spark, root))
+
+
+def policy_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every violation of the rules for reviews, links, production approval, workspace names and version numbers."""
+    return audit.policy_violations(_catalog(spark, root), _t(spark, root, "governance_records"))
+
+
+def certified_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    """Which dashboard of each name is certified for production, or that none or several are."""
+    return audit.certified_dashboards(_catalog(spark, root), _t(spark, root, "governance_records"))
+
+
+def grant_changes_between_batches(spark: SparkSession, root: str, d1: int = 300, d2: int = 500) -> DataFrame:
+    """Net added and removed access grants between two extract days."""
+    return audit.grant_changes(_t(spark, root, "grant_extracts"), d1, d2)
+
+
+def review_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Who changed which review field of which dashboard, when, from what to what."""
+    return audit.review_audit_trail(_validated_edits(spark, root), _t(spark, root, "governance_records"))
+
+
+def access_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The roles and ownerships by which each person reaches each workspace's dashboards."""
+    return audit.access_routes(_silver_apps(spark, root), _t(spark, root, "directory_users"),
+                               _t(spark, root, "access_grants"))
+
+
+REVIEW_ROUND = "round date, submitted long, accepted long, changed long, pending long, reviewed long"
+
+
+def review_rounds(spark: SparkSession, root: str, state_root: str | None = None,
+                  clock: _dt.datetime = schemas.DEFAULT_CLOCK) -> DataFrame:
+    """Save stewards' edits month by month and report the backlog after each round.
+
+    A round starts from the newest review state in ``state_root`` and publishes the next one, with its rejected
+    edits and its row of the report. The report row is written last: a round without one is finished by the
+    next run, and finished rounds are not repeated. ``browse_catalog`` with the same ``state_root`` serves
+    the newest state.
+    """
+    state_root = state_root or run_folder(spark, "review_rounds")
+    edits = _validated_edits(spark, root).withColumn("round", F.trunc(F.to_date("submitted_at"), "month"))
+    edits, _ = materialize(edits, "validated-edits")
+    apps, _ = materialize(_silver_apps(spark, root).select("app_id"), "current-apps")
+    states, reports = f"{state_root}/governance", f"{state_root}/rounds"
+    finished = {v for v, _ in storage.committed_versions(spark, reports)}
+    # One value per calendar month.
+    for (month,) in edits.select("round").distinct().orderBy("round").collect():
+        version = month.year * 100 + month.month
+        if version in finished:
+            continue
+        earlier = [folder for v, folder in storage.committed_versions(spark, states) if v < version]
+        before = spark.read.schema(schemas.GOVERNANCE).parquet(earlier[-1]) if earlier \
+            else _t(spark, root, "governance_records")
+        own = edits.where(F.col("round") == F.lit(month))
+        latest = governance.latest_edit_per_app(own.where("accepted"))
+        changed, _ = materialize(governance.changed_rows(latest, before), "changed-reviews")
+        storage.publish(own.where(~F.col("accepted")), f"{state_root}/rejected_edits", version)
+        storage.publish(governance.upsert_governance(before, changed, clock), states, version)
+        after = storage.read_snapshot(spark, states, schemas.GOVERNANCE)
+        pending = F.coalesce("approved_status", F.lit(schemas.DEFAULT_STATUS)) == schemas.DEFAULT_STATUS
+        backlog = apps.join(after, "app_id", "left").agg(F.count(F.when(pending, 1)).alias("pending"),
+                                                         F.count(F.when(~pending, 1)).alias("reviewed"))
+        counts = own.agg(F.count(F.lit(1)).alias("submitted"), F.count(F.when(F.col("accepted"), 1)).alias("accepted"))
+        report = counts.crossJoin(changed.agg(F.count(F.lit(1)).alias("changed"))).crossJoin(backlog)
+        storage.publish(report.select(F.lit(month).alias("round"), "*"), reports, version)
+    done = [folder for _, folder in storage.committed_versions(spark, reports)]
+    return spark.read.schema(REVIEW_ROUND).parquet(*done) if done else spark.createDataFrame([], REVIEW_ROUND)

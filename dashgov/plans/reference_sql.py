@@ -171,6 +171,20 @@ def serving_queries(viewer: str | None) -> dict[str, str]:
     }
 
 
+NAMING = f"""WITH {SILVER_WS}
+    SELECT workspace_id, platform, workspace_name,
+      CASE WHEN workspace_name IS NULL OR {strip('workspace_name')} = '' OR workspace_name = 'None' THEN 'missing'
+           WHEN NOT regexp_full_match(workspace_name, '[^\\[\\]]*\\[(PROD|UAT|DEV|ACC)\\]') THEN 'tag'
+           WHEN NOT regexp_full_match(workspace_name,
+             '[^\\s\\[\\]]+( [^\\s\\[\\]]+)* Analytics - [^\\s\\[\\]]+( [^\\s\\[\\]]+)* \\[(PROD|UAT|DEV|ACC)\\]')
+             THEN 'format' END AS reason
+    FROM silver_ws WHERE reason IS NOT NULL"""
+
+# Semantic Versioning 2.0.0, the whole text.
+_SEMVER_PART = "(0|[1-9][0-9]*|[0-9]*[a-zA-Z-][0-9a-zA-Z-]*)"
+SEMVER = (r"(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)"
+          rf"(-{_SEMVER_PART}(\.{_SEMVER_PART})*)?(\+[0-9a-zA-Z-]+(\.[0-9a-zA-Z-]+)*)?")
+
 QUERIES: dict[str, str] = {
     **serving_queries(None),
     "silver_apps": f"WITH {SILVER_APPS} SELECT * FROM silver_apps",
@@ -358,14 +372,7 @@ QUERIES: dict[str, str] = {
               JOIN silver_ws w ON a.workspace_id = w.workspace_id AND a.platform = w.platform GROUP BY 1, 2)
         SELECT w.platform, w.environment, w.workspaces, coalesce(a.apps, 0) AS apps
         FROM w LEFT JOIN a ON w.platform = a.platform AND w.environment = a.environment""",
-    "naming_convention_violations": f"""WITH {SILVER_WS}
-        SELECT workspace_id, platform, workspace_name,
-          CASE WHEN workspace_name IS NULL OR {strip('workspace_name')} = '' OR workspace_name = 'None' THEN 'missing'
-               WHEN NOT regexp_full_match(workspace_name, '[^\\[\\]]*\\[(PROD|UAT|DEV|ACC)\\]') THEN 'tag'
-               WHEN NOT regexp_full_match(workspace_name,
-                 '[^\\s\\[\\]]+( [^\\s\\[\\]]+)* Analytics - [^\\s\\[\\]]+( [^\\s\\[\\]]+)* \\[(PROD|UAT|DEV|ACC)\\]')
-                 THEN 'format' END AS reason
-        FROM silver_ws WHERE reason IS NOT NULL""",
+    "naming_convention_violations": NAMING,
     "extract_quality_report": f"""WITH keys AS (SELECT DISTINCT workspace_id, platform FROM bi_workspaces),
         d AS (SELECT batch_id, count(*) - 1 AS extra FROM app_extracts
               GROUP BY app_id, app_name, workspace_id, owner_name, created_at, platform, tags, batch_id,
@@ -486,4 +493,95 @@ QUERIES: dict[str, str] = {
         SELECT *, CASE WHEN regexp_matches(workspace_name, '\\[.*?\\]')
                        THEN regexp_extract(workspace_name, '\\[(.*?)\\]', 1) ELSE 'Unknown' END AS environment,
                valid_to IS NULL AS is_current FROM v""",
+    "grant_changes_between_batches": """WITH days AS (
+          SELECT platform, max(batch_id) FILTER (WHERE batch_id <= 300) AS d1, max(batch_id) FILTER (WHERE batch_id <= 500) AS d2
+          FROM grant_extracts GROUP BY platform),
+        a AS (SELECT DISTINCT workspace_id, g.platform, user_id, role FROM grant_extracts g
+              JOIN days d ON g.platform = d.platform AND batch_id = d1),
+        b AS (SELECT DISTINCT workspace_id, g.platform, user_id, role FROM grant_extracts g
+              JOIN days d ON g.platform = d.platform AND batch_id = d2),
+        diff AS (SELECT *, 'added' AS change FROM (SELECT * FROM b EXCEPT SELECT * FROM a)
+                 UNION ALL SELECT *, 'removed' FROM (SELECT * FROM a EXCEPT SELECT * FROM b))
+        SELECT *, CASE WHEN (workspace_id, platform, user_id) NOT IN (SELECT (workspace_id, platform, user_id) FROM a) THEN 'gained'
+                       WHEN (workspace_id, platform, user_id) NOT IN (SELECT (workspace_id, platform, user_id) FROM b) THEN 'lost'
+                       ELSE 'kept' END AS access FROM diff""",
+    "certified_dashboards": f"""WITH {CATALOG},
+        k AS (SELECT c.app_id, regexp_replace({strip('lower(app_name)')}, '{WS}+', ' ', 'g') AS name_key,
+                     coalesce(g.approved_status = 'Yes' AND {public('space_name')}, false) AS ok
+              FROM catalog c LEFT JOIN governance_records g ON c.app_id = g.app_id),
+        n AS (SELECT name_key, count(*) AS apps, count(*) FILTER (WHERE ok) AS certified,
+                     min(app_id) FILTER (WHERE ok) AS one FROM k WHERE name_key <> '' GROUP BY name_key)
+        SELECT name_key, apps, certified, CASE certified WHEN 0 THEN 'none' WHEN 1 THEN 'single' ELSE 'conflict' END AS verdict,
+               CASE certified WHEN 1 THEN one END AS app_id FROM n""",
+    "policy_scan": f"""WITH {CATALOG},
+        j AS (SELECT c.*, g.* EXCLUDE (app_id) FROM catalog c LEFT JOIN governance_records g ON c.app_id = g.app_id),
+        words AS (SELECT app_id, list_filter(string_split(app_name, ' '), lambda w: regexp_matches(w, '^[vV][0-9]')
+                    AND NOT regexp_full_match(w[2:], '{SEMVER}'))[1] AS word FROM silver_apps)
+        SELECT app_id, 'approved_status' AS rule, approved_status AS value FROM j
+          WHERE approved_status NOT IN ('Pending', 'Yes', 'No', 'Needs Review')
+        UNION ALL SELECT app_id, 'persona', persona FROM j
+          WHERE persona NOT IN ('Unassigned', 'Executive Leadership', 'Department Head', 'Operations Manager',
+                                'Data Analyst', 'Frontline Worker', 'Sales Rep', 'Finance Controller')
+        UNION ALL SELECT app_id, 'documentation_link', documentation_link FROM j
+          WHERE documentation_link <> '' AND NOT starts_with(documentation_link, 'https://')
+        UNION ALL SELECT app_id, 'kpi_definitions_link', kpi_definitions_link FROM j
+          WHERE kpi_definitions_link <> '' AND NOT starts_with(kpi_definitions_link, 'https://')
+        UNION ALL SELECT app_id, 'work_instructions_link', work_instructions_link FROM j
+          WHERE work_instructions_link <> '' AND NOT starts_with(work_instructions_link, 'https://')
+        UNION ALL SELECT app_id, 'environment', space_name FROM j WHERE approved_status = 'Yes' AND {restricted('space_name')}
+        UNION ALL SELECT app_id, 'workspace_name', space_name FROM silver_apps
+          JOIN (SELECT workspace_id, platform, workspace_name AS space_name FROM ({NAMING})) USING (workspace_id, platform)
+        UNION ALL SELECT app_id, 'version', word FROM words WHERE word IS NOT NULL""",
+    "review_audit_trail": f"""WITH {VALIDATED},
+        steps AS (
+          SELECT NULL AS edit_id, app_id, NULL AS editor, NULL AS submitted_at,
+                 coalesce(approved_status, 'Pending') AS approved_status, coalesce(persona, 'Unassigned') AS persona,
+                 coalesce(documentation_link, '') AS documentation_link,
+                 coalesce(kpi_definitions_link, '') AS kpi_definitions_link,
+                 coalesce(work_instructions_link, '') AS work_instructions_link FROM governance_records
+          UNION ALL SELECT edit_id, app_id, editor, submitted_at, approved_status, persona, documentation_link,
+                 kpi_definitions_link, work_instructions_link FROM accepted),
+        fields AS (UNPIVOT steps ON approved_status, persona, documentation_link, kpi_definitions_link,
+                   work_instructions_link INTO NAME field VALUE new_value),
+        pairs AS (SELECT *, coalesce(lag(new_value) OVER (PARTITION BY app_id, field
+                    ORDER BY submitted_at NULLS FIRST, edit_id),
+                    CASE field WHEN 'approved_status' THEN 'Pending' WHEN 'persona' THEN 'Unassigned' ELSE '' END) AS old_value
+                  FROM fields)
+        SELECT edit_id, field, app_id, old_value, new_value, editor, submitted_at AS changed_at
+        FROM pairs WHERE edit_id IS NOT NULL AND old_value <> new_value""",
+    "access_routes": f"""WITH {OWNER_MATCH},
+        held AS (SELECT n.login, g.workspace_id, g.platform, g.role FROM access_grants g LEFT JOIN named n ON g.user_id = n.user_id),
+        granted AS (SELECT login, workspace_id, platform, count(*) AS grants,
+                           coalesce(list_sort(list(DISTINCT role) FILTER (WHERE role IS NOT NULL)), []) AS roles
+                    FROM held GROUP BY ALL),
+        owned AS (SELECT owner_login AS login, workspace_id, platform, count(*) AS owned_apps
+                  FROM matched WHERE status = 'unique' GROUP BY ALL)
+        SELECT coalesce(g.login, o.login) AS login, coalesce(g.workspace_id, o.workspace_id) AS workspace_id,
+               coalesce(g.platform, o.platform) AS platform, coalesce(roles, []) AS roles, coalesce(grants, 0) AS grants,
+               CASE WHEN grants > 0 THEN (SELECT count(*) FROM silver_apps a
+                    WHERE a.workspace_id = g.workspace_id AND a.platform = g.platform) ELSE 0 END AS granted_apps,
+               coalesce(owned_apps, 0) AS owned_apps
+        FROM granted g FULL JOIN owned o ON g.login = o.login AND g.workspace_id = o.workspace_id AND g.platform = o.platform""",
+    "review_rounds": f"""WITH {VALIDATED},
+        edits AS (SELECT *, CAST(date_trunc('month', submitted_at) AS DATE) AS round FROM validated),
+        won AS (SELECT * FROM edits WHERE len(reasons) = 0
+                QUALIFY row_number() OVER (PARTITION BY app_id, round ORDER BY submitted_at DESC, edit_id DESC) = 1),
+        states AS (
+          SELECT round, {GOV_COLS} FROM won UNION ALL
+          SELECT NULL, app_id, coalesce(approved_status, 'Pending'), coalesce(persona, 'Unassigned'),
+                 coalesce(documentation_link, ''), coalesce(kpi_definitions_link, ''), coalesce(work_instructions_link, '')
+          FROM governance_records),
+        steps AS (SELECT round, app_id, approved_status,
+                         [approved_status, persona, documentation_link, kpi_definitions_link, work_instructions_link] AS now,
+                         coalesce(lag(now) OVER (PARTITION BY app_id ORDER BY round NULLS FIRST),
+                                  ['Pending', 'Unassigned', '', '', '']) AS before FROM states),
+        rounds AS (SELECT round, count(*) AS submitted, count(*) FILTER (WHERE len(reasons) = 0) AS accepted
+                   FROM edits GROUP BY round),
+        status AS (SELECT r.round, a.app_id, coalesce(arg_max(s.approved_status, coalesce(s.round, DATE '1900-01-01')), 'Pending') AS s
+                   FROM rounds r CROSS JOIN silver_apps a
+                   LEFT JOIN steps s ON s.app_id = a.app_id AND (s.round IS NULL OR s.round <= r.round) GROUP BY ALL)
+        SELECT r.*, (SELECT count(*) FROM steps s WHERE s.round = r.round AND s.now <> s.before) AS changed,
+               (SELECT count(*) FROM status s WHERE s.round = r.round AND s.s = 'Pending') AS pending,
+               (SELECT count(*) FROM status s WHERE s.round = r.round AND s.s <> 'Pending') AS reviewed
+        FROM rounds r""",
 }

@@ -36,6 +36,8 @@ DIRECTORY_USERS = _struct(("user_id", S), ("user_name", S), ("email", S), ("plat
                           ("batch_id", L), ("extracted_at", TS))
 ACCESS_GRANTS = _struct(("assignment_id", S), ("workspace_id", S), ("user_id", S), ("role", S),
                         ("granted_at", S), ("platform", S))
+# Dated full listings of a platform's grants.
+GRANT_EXTRACTS = T.StructType(ACCESS_GRANTS.fields + _struct(("batch_id", L), ("extracted_at", TS)).fields)
 
 # State tables that serving reads and the write jobs replace snapshot by snapshot.
 GOVERNANCE = _struct(("app_id", S), ("approved_status", S), ("persona", S),
@@ -61,6 +63,7 @@ TABLES: dict[str, T.StructType] = {
     "bi_workspaces": BI_WORKSPACES,
     "directory_users": DIRECTORY_USERS,
     "access_grants": ACCESS_GRANTS,
+    "grant_extracts": GRANT_EXTRACTS,
     "governance_records": GOVERNANCE,
     "review_edits": REVIEW_EDITS,
     "favorite_pins": FAVORITES,

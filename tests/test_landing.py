@@ -10,7 +10,7 @@ from dashgov import schemas
 from dashgov.functions import parse_iso_timestamp
 from dashgov.operators.history import stale_reviews
 from dashgov.operators.reports import naming_convention_violations
-from dashgov.plans import jobs
+from dashgov.plans import exports, jobs
 from dashgov.session import run_folder
 from dashgov.sources import storage
 
@@ -83,3 +83,34 @@ def test_reasons_of_workspace_names(spark):
     df = spark.createDataFrame([(n, "Qlik", n) for n in names], "workspace_id string, platform string, workspace_name string")
     found = {r.workspace_name: r.reason for r in naming_convention_violations(df).collect()}
     assert {n: found.get(n) for n in names} == names
+
+
+def test_exports_with_different_fields_share_a_named_table(spark):
+    """The records are made up for the test."""
+    base = run_folder(spark, "exports")
+    table = f"bronze_{base.rsplit('-', 1)[1]}"
+    lines = ['{"app_id": "a", "owner_name": "2025-01-01", "batch_id": 1}', '{"app_id": "a", "owner_name": "2025-01-01", "batch_id": 1}']
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{base}/lines")
+    array = '[{"app_id": "b",\n "tags": [], "size": 7}, {"app_name": "no id", "tags": ["x"]}]'
+    spark.createDataFrame([(array,)], "value string").coalesce(1).write.text(f"{base}/array")
+    exports.create_bronze(spark, table, f"{base}/bronze")
+    for _ in range(2):
+        exports.land_export(spark, f"{base}/lines", table, "it's lines")
+        exports.land_export(spark, f"{base}/array", table, "array", multi_line=True)
+    rows = exports.read_bronze(spark, table).select("app_id", "app_name", "owner_name", "tags", "batch_id").collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted([
+        ("a", None, "2025-01-01", None, 1), ("a", None, "2025-01-01", None, 1), ("b", None, None, [], None),
+        (None, "no id", None, ["x"], None)], key=repr)
+    assert {r["size"] for r in spark.table(table).collect()} == {None, "7"}
+
+
+def test_review_rounds_resume_and_are_served(spark, data_dir):
+    root, state = f"{data_dir}/sf0.001", run_folder(spark, "rounds")
+    first = sorted(map(tuple, jobs.review_rounds(spark, root, state).collect()))
+    again = sorted(map(tuple, jobs.review_rounds(spark, root, state).collect()))
+    assert first == again and len({pending + reviewed for *_, pending, reviewed in first}) == 1
+    assert len(storage.committed_versions(spark, f"{state}/governance")) == len(first)
+    saved = storage.read_snapshot(spark, f"{state}/governance", schemas.GOVERNANCE).select("app_id", "last_updated")
+    served = jobs.browse_catalog(spark, root, state_root=state).select("app_id", "last_updated")
+    assert served.where(F.col("last_updated") == F.lit(schemas.DEFAULT_CLOCK).cast("timestamp_ntz")).count() > 0
+    assert served.where("last_updated IS NOT NULL").exceptAll(saved).isEmpty()
