@@ -23,8 +23,9 @@ from dashgov.session import checkpoint_dir, materialize, run_folder
 from dashgov.sources import storage
 from dashgov.sources.readers import provider_extract, read_table, union_providers
 
-# Without a user e-mail the catalog is served as to an anonymous viewer: public apps only.
-DEFAULT_VIEWER = None
+# Stands for the user with the most pins (of several, the first by e-mail), whom serving shows by default.
+# None as a user e-mail is an anonymous viewer, who sees public apps only.
+TOP_PINNER = "*"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -223,12 +224,16 @@ def _reviews(spark, root, state_root: str | None) -> DataFrame:
 
 
 def _served(spark, root, user_email, space, platform, environment, persona, state_root=None) -> DataFrame:
+    if user_email == TOP_PINNER:
+        pins = _t(spark, root, "favorite_pins").groupBy("user_email").count()
+        top = pins.orderBy(F.col("count").desc(), "user_email").first()
+        user_email = top.user_email if top else None
     return cat.served_rows(_catalog(spark, root), _reviews(spark, root, state_root),
                            _t(spark, root, "favorite_pins"), _t(spark, root, "steward_list"),
                            user_email, space, platform, environment, persona)
 
 
-def browse_catalog(spark: SparkSession, root: str, user_email: str | None = DEFAULT_VIEWER, space: str = "All",
+def browse_catalog(spark: SparkSession, root: str, user_email: str | None = TOP_PINNER, space: str = "All",
                    platform: str = "All", environment: str = "All", persona: str = "All",
                    state_root: str | None = None) -> DataFrame:
     """The governed catalog served to one user, latest review first.
@@ -239,14 +244,14 @@ def browse_catalog(spark: SparkSession, root: str, user_email: str | None = DEFA
 
 
 def catalog_search(spark: SparkSession, root: str, term: str = "scorecard", literal: bool = False,
-                   user_email: str | None = DEFAULT_VIEWER, space: str = "All", platform: str = "All",
+                   user_email: str | None = TOP_PINNER, space: str = "All", platform: str = "All",
                    environment: str = "All", persona: str = "All") -> DataFrame:
     """Served rows whose app name or id matches ``term`` (regular expression unless ``literal``)."""
     served = _served(spark, root, user_email, space, platform, environment, persona)
     return cat.order_by_last_action(cat.catalog_search(served, term, literal))
 
 
-def review_counts(spark: SparkSession, root: str, user_email: str | None = DEFAULT_VIEWER, space: str = "All",
+def review_counts(spark: SparkSession, root: str, user_email: str | None = TOP_PINNER, space: str = "All",
                   platform: str = "All", environment: str = "All", persona: str = "All") -> DataFrame:
     """Total, pending and reviewed apps served to one user."""
     return cat.review_counts(_served(spark, root, user_email, space, platform, environment, persona))
@@ -257,7 +262,7 @@ def facet_options(spark: SparkSession, root: str, steward: bool = False) -> Data
     return cat.facet_options(_catalog(spark, root), steward)
 
 
-def pinned_dashboards(spark: SparkSession, root: str, user_email: str | None = DEFAULT_VIEWER) -> DataFrame:
+def pinned_dashboards(spark: SparkSession, root: str, user_email: str | None = TOP_PINNER) -> DataFrame:
     """A user's pinned dashboards that they can still see."""
     return personal.pinned_dashboards(_served(spark, root, user_email, "All", "All", "All", "All"))
 
@@ -313,7 +318,7 @@ def review_cycle(spark: SparkSession, root: str, clock: _dt.datetime = schemas.D
     storage.publish(rejected, f"{state_root}/rejected_edits")
     state = _published(nxt, f"{state_root}/governance", schemas.GOVERNANCE)
     storage.publish(cat.served_rows(_catalog(spark, root), state, _t(spark, root, "favorite_pins"),
-                                    _t(spark, root, "steward_list"), DEFAULT_VIEWER, "All", "All", "All", "All"),
+                                    _t(spark, root, "steward_list"), None, "All", "All", "All", "All"),
                     f"{state_root}/served")
     return state
 

@@ -76,13 +76,21 @@ catalog AS (
          coalesce(w.environment, 'Unknown') AS environment
   FROM silver_apps a LEFT JOIN silver_ws w ON a.workspace_id = w.workspace_id AND a.platform = w.platform)"""
 
+TOP_PINNER = "(SELECT user_email FROM favorite_pins GROUP BY user_email ORDER BY count(*) DESC, user_email LIMIT 1)"
+
+
 def served_sql(viewer: str | None) -> str:
-    """The served catalog of one viewer (None: an anonymous viewer) as CTEs ending in ``served``."""
+    """The served catalog of one viewer as CTEs ending in ``served``.
+
+    None is an anonymous viewer, and ``TOP_PINNER`` the user with the most pins.
+    """
     login = "CAST(NULL AS VARCHAR)" if viewer is None else "'" + viewer.replace("'", "''") + "'"
+    if viewer == TOP_PINNER:
+        login = TOP_PINNER
     return f"""{CATALOG},
 viewer AS (
-  SELECT {login} AS login, {display(login)} AS dname,
-         EXISTS (SELECT 1 FROM steward_list WHERE email = {login}) AS steward),
+  SELECT login, {display('login')} AS dname, login IN (SELECT email FROM steward_list) IS TRUE AS steward
+  FROM (SELECT {login} AS login)),
 served AS (
   SELECT EXISTS (SELECT 1 FROM favorite_pins f WHERE f.user_email = v.login AND f.app_id = c.app_id) AS favorite,
          c.app_id, c.platform, c.app_name, c.space_name, coalesce(c.environment, 'Unknown') AS environment,
@@ -186,7 +194,7 @@ SEMVER = (r"(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)\.(0|[1-9][0-9]*)"
           rf"(-{_SEMVER_PART}(\.{_SEMVER_PART})*)?(\+[0-9a-zA-Z-]+(\.[0-9a-zA-Z-]+)*)?")
 
 QUERIES: dict[str, str] = {
-    **serving_queries(None),
+    **serving_queries(TOP_PINNER),
     "silver_apps": f"WITH {SILVER_APPS} SELECT * FROM silver_apps",
     "silver_workspaces": f"WITH {SILVER_WS} SELECT * FROM silver_ws",
     "build_catalog": f"WITH {CATALOG} SELECT * FROM catalog",

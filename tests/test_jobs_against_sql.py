@@ -29,6 +29,7 @@ def test_job_matches_sql(spark, table_set, name):
 
 SERVING = ["browse_catalog", "catalog_search", "review_counts", "pinned_dashboards"]
 VIEWERS = {
+    "anonymous": "SELECT NULL",
     "top_pinner": "SELECT user_email FROM favorite_pins GROUP BY user_email ORDER BY count(*) DESC, user_email LIMIT 1",
     "steward": "SELECT email FROM steward_list ORDER BY email LIMIT 1",
     "owner": f"""WITH {reference_sql.DIRECTORY}
@@ -44,3 +45,7 @@ def test_serving_jobs_for_named_viewers(spark, table_set, name, who):
     viewer = con.execute(VIEWERS[who]).fetchone()[0]
     df = getattr(jobs, name)(spark, path, user_email=viewer)
     assert_same_rows(df, con, reference_sql.serving_queries(viewer)[name])
+
+
+def test_the_default_viewer_has_pins(spark, table_set):
+    assert not jobs.pinned_dashboards(spark, table_set[0]).isEmpty()
