@@ -40,15 +40,22 @@ def desc_number(c: Column | str) -> list[Column]:
 
 
 def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-               values: Sequence[str]) -> DataFrame:
+               values: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
     """One row per key: the row first in ``order``, carrying ``values``.
 
+    Rows equal in ``order`` are told apart by the columns ``ties``, ascending with NULLs last; those among
+    ``values`` are carried once.
+
     Expressed as ``min`` over a struct of the ordering keys followed by the
     values, so Spark combines partial minima on the map side before the
     shuffle: a key holding a large share of the rows is reduced locally rather
     than sent whole to one task, unlike ``row_number`` over a window.
     """
-    ordering = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)],
-                        *[F.col(v).alias(f"v{j}") for j, v in enumerate(values)])
-    return (df.groupBy(*keys).agg(F.min(ordering).alias("_first"))
-            .select(*keys, *[F.col(f"_first.v{j}").alias(v) for j, v in enumerate(values)]))
+    carried = [*ties, *[v for v in values if v not in ties]]
+    parts = [c.alias(f"o{i}") for i, c in enumerate(order)]
+    for j, v in enumerate(carried):
+        if v in ties:
+            parts.append(F.col(v).isNull().alias(f"n{j}"))
+        parts.append(F.col(v).alias(f"v{j}"))
+    return (df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_first"))
+            .select(*keys, *[F.col(f"_first.v{carried.index(v)}").alias(v) for v in values]))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dashgov.functions import environment_tag, parse_iso_timestamp
-from dashgov.operators.common import asc_nulls_last, desc_nulls_last, pick_first
+from dashgov.operators.common import desc_nulls_last, pick_first
 from dashgov.schemas import SOURCE_SYSTEM
 
 APP_PAYLOAD = ["app_name", "workspace_id", "owner_name", "created_at", "platform"]
@@ -27,21 +27,17 @@ def audit_stamp(df: DataFrame, ingestion_timestamp: Column, source_system: str =
 def app_record_order() -> list[Column]:
     """Order of an app's extract records, newest first.
 
-    Latest ``extracted_at`` wins; ties go to the later ``landed_at`` and then to
-    the smallest payload, NULLs last. Late-landing older records therefore
-    never displace newer ones.
+    Latest ``extracted_at`` wins; ties go to the later ``landed_at`` and then to the smallest ``APP_PAYLOAD``,
+    which callers name as ties. Late-landing older records therefore never displace newer ones.
     """
-    order = desc_nulls_last("extracted_at") + desc_nulls_last("landed_at")
-    for c in APP_PAYLOAD:
-        order += asc_nulls_last(c)
-    return order
+    return desc_nulls_last("extracted_at") + desc_nulls_last("landed_at")
 
 
 def current_app_records(extracts: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The current extract record of every non-NULL ``app_id``, raw columns kept."""
     values = APP_PAYLOAD + ["extracted_at", "landed_at", "batch_id"] + (extra or [])
     recs = extracts.where(F.col("app_id").isNotNull())
-    return pick_first(recs, ["app_id"], app_record_order(), values)
+    return pick_first(recs, ["app_id"], app_record_order(), values, APP_PAYLOAD)
 
 
 def conform_apps(current: DataFrame) -> DataFrame:
@@ -54,7 +50,8 @@ def conform_apps(current: DataFrame) -> DataFrame:
 
 def silver_apps(extracts: DataFrame) -> DataFrame:
     """One typed, current row per app (NULL ids dropped)."""
-    return conform_apps(current_app_records(extracts))
+    recs = extracts.where(F.col("app_id").isNotNull())
+    return conform_apps(pick_first(recs, ["app_id"], app_record_order(), APP_PAYLOAD, APP_PAYLOAD))
 
 
 def silver_workspaces(workspaces: DataFrame) -> DataFrame:
@@ -63,11 +60,8 @@ def silver_workspaces(workspaces: DataFrame) -> DataFrame:
     Latest ``extracted_at`` wins; ties go to the smallest (name, type,
     department), NULLs last. Text is kept exactly.
     """
-    order = desc_nulls_last("extracted_at")
-    for c in ("workspace_name", "workspace_type", "department"):
-        order += asc_nulls_last(c)
-    cur = pick_first(workspaces, ["workspace_id", "platform"], order,
-                     ["workspace_name", "workspace_type", "department"])
+    payload = ["workspace_name", "workspace_type", "department"]
+    cur = pick_first(workspaces, ["workspace_id", "platform"], desc_nulls_last("extracted_at"), payload, payload)
     return cur.select("workspace_id", "platform", "workspace_name", "workspace_type", "department",
                       environment_tag("workspace_name").alias("environment"))
 

@@ -20,7 +20,7 @@ STATE_COLUMNS = ["app_id", *APP_PAYLOAD, "extracted_at", "landed_at"]
 def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     recs = batch.where("app_id IS NOT NULL").select(*STATE_COLUMNS)
     both = recs if state is None else state.select(*STATE_COLUMNS).unionByName(recs)
-    return pick_first(both, ["app_id"], app_record_order(), STATE_COLUMNS[1:])
+    return pick_first(both, ["app_id"], app_record_order(), STATE_COLUMNS[1:], APP_PAYLOAD)
 
 
 def apply_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_number: int) -> bool:
