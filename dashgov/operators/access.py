@@ -56,17 +56,6 @@ def owned_by(owner: Column, viewer_display_name: Column) -> Column:
     return F.lower(owner) == F.lower(viewer_display_name)
 
 
-def row_visibility(df: DataFrame, steward: bool, viewer_display_name: str | None,
-                   space_col: str = "space_name", owner_col: str = "app_owner_name") -> DataFrame:
-    """Rows one user may see: everything for a steward; else public apps plus own apps."""
-    if steward:
-        return df
-    vis = public_app(F.col(space_col))
-    if viewer_display_name is not None:
-        vis = vis | F.coalesce(owned_by(F.col(owner_col), F.lit(viewer_display_name)), F.lit(False))
-    return df.where(vis)
-
-
 def viewer_facet_scope(facet: str, value: Column) -> Column:
     """Facet values a viewer may pick: no restricted space, no ACC/DEV/UAT environment (exact case)."""
     if facet == "space_name":

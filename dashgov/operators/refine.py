@@ -98,9 +98,3 @@ def preview_apps(apps: DataFrame, n: int = 15) -> DataFrame:
     Planned as a per-partition top-n followed by one small merge.
     """
     return apps.orderBy(F.col("platform").asc_nulls_last(), F.col("app_id").asc_nulls_last()).limit(n)
-
-
-def unified_extract(frames: list[DataFrame]) -> DataFrame:
-    """All providers' app extracts stacked by name into the entity schema."""
-    from dashgov.sources.readers import union_providers
-    return union_providers(frames)

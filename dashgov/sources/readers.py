@@ -58,8 +58,3 @@ def union_providers(frames: Iterable[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def split_by_platform(landed: DataFrame, platforms: Iterable[str]) -> list[DataFrame]:
-    """Each platform's rows of a landed table, as separate provider exports."""
-    return [landed.where(F.col("platform") == p) for p in platforms]
