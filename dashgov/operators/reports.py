@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dashgov.functions import display_name, name_key, normalise_tag, strip_whitespace, whole_days_between
 from dashgov.operators.access import owned_by, public_app, steward_logins
 from dashgov.operators.common import ntz_literal
+from dashgov.operators.refine import silver_apps
 
 WS_KEY = ["workspace_id", "platform"]
 
@@ -104,16 +105,18 @@ def tag_inventory(current_records: DataFrame) -> DataFrame:
     return t.groupBy("tag").agg(F.count(F.lit(1)).alias("apps"))
 
 
-def favorite_popularity_top_k(pins: DataFrame, apps: DataFrame, k: int = 20) -> DataFrame:
+def favorite_popularity_top_k(pins: DataFrame, extracts: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` apps pinned by the most distinct users (ties: app id), with current names.
 
-    Planned as a per-partition top-k and one merge of k rows per partition.
+    Planned as a per-partition top-k and one merge of k rows per partition. Only the extract records of
+    those ``k`` apps are searched for the newest.
     """
     users = pins.groupBy("app_id", "user_email").agg(F.lit(1).alias("_one")) \
         .groupBy("app_id").agg(F.count(F.lit(1)).alias("users"))
     top = users.orderBy(F.col("users").desc(), F.col("app_id").asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("users").desc(), F.col("app_id").asc())).cast("int"))
+    apps = silver_apps(extracts.join(F.broadcast(top.select("app_id")), "app_id", "left_semi"))
     j = ranked.join(apps.select("app_id", "app_name"), "app_id", "left")
     return j.select("rank", "app_id", "app_name", "users")
 

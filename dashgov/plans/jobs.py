@@ -507,7 +507,7 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def favorite_popularity_top_k(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The most pinned dashboards by distinct users."""
-    return reports.favorite_popularity_top_k(_t(spark, root, "favorite_pins"), _silver_apps(spark, root), k)
+    return reports.favorite_popularity_top_k(_t(spark, root, "favorite_pins"), _t(spark, root, "app_extracts"), k)
 
 
 def approx_distinct_favoriters(spark: SparkSession, root: str) -> DataFrame:
