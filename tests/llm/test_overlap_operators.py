@@ -133,3 +133,13 @@ def test_license_phrases_and_statements(spark):
         0: (0, 0, None, None, "", ""), 1: (0, 0, None, None, "", ""), 2: (7, 2, 0, 3, "cc-by", "cc-by"),
         3: (5, 1, 2, 2, "gpl", "gpl"), 4: (3, 0, None, None, "", ""), 5: (6, 2, 0, 3, "reserved", "reserved"),
         6: (5, 0, None, None, "", "mit"), 7: (20, 0, None, None, "", "mit-text")}
+
+
+def test_sibling_licenses_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {}General Public License, version {}."
+    texts = {"gpl-2.0": gnu.format("", 2), "gpl-3.0": gnu.format("", 3), "lgpl-2.1": gnu.format("Lesser ", 2.1),
+             "lgpl-3.0": gnu.format("Lesser ", 3), "agpl-3.0": gnu.format("Affero ", 3), "": gnu.format("", 1),
+             "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.", "cc-by-nc-sa-4.0": "Licensed under CC BY-NC-SA 4.0"}
+    docs = spark.createDataFrame(list(enumerate(texts.values())), DOCS)
+    found = {r.doc_id: set(r.labels.split(",")) - {"gpl", "cc-by"} for r in license_report(docs).collect()}
+    assert found == {i: {label} - {""} for i, label in enumerate(texts)}
