@@ -10,6 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The share of pages from which on a line is boilerplate in the tables below. Short sentences of ordinary prose
+# ("And.") reach half of it; a footer of one of the many sites in a source is on few of the source's pages.
+TABLE_SHARE = 0.01
+# What HTML shows no text of, and the tags that end a line.
+HIDDEN = r"(?is)<(script|style|template)\b.*?</\1\s*>|<!--.*?-->"
+LINE_ENDS = r"(?i)</?(address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|" \
+            r"main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
+
+
+def url_host(url: Column) -> Column:
+    """The host of a URL in small letters, without user and port; null where there is none."""
+    host = F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1))
+    return F.nullif(host, F.lit(""))
+
+
+def html_lines(html: Column) -> Column:
+    """The text of an HTML page with a line for each block; character references stay as they are."""
+    shown = F.regexp_replace(F.regexp_replace(html.cast("string"), HIDDEN, " "), r"\s+", " ")
+    text = F.regexp_replace(F.regexp_replace(shown, LINE_ENDS, "\n"), r"<[^>]*>", "")
+    return F.trim(F.regexp_replace(text, r" *\n\s*", "\n"), F.lit(" \n"))
+
 
 def _line_key(line: Column) -> Column:
     """What makes two lines the same: their text without blanks at either end."""
@@ -59,6 +80,17 @@ def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
-    """All of ``documents`` without the boilerplate lines of their source, the site they were taken from."""
+    """All of ``documents`` without the boilerplate lines of their source, as they have no URL."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    return drop_boilerplate_lines(docs, removed="n_removed_lines").withColumn("n_chars", F.length("text").cast("long"))
+    return drop_boilerplate_lines(docs, max_share=TABLE_SHARE, removed="n_removed_lines") \
+        .withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """The text of all web ``pages`` without the boilerplate lines of their host.
+
+    Returns ``page_id, url, host, text, n_removed_lines``.
+    """
+    pages = spark.read.parquet(f"{root}/pages.parquet").select(
+        "page_id", "url", url_host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
+    return drop_boilerplate_lines(pages, site="host", max_share=TABLE_SHARE, removed="n_removed_lines")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dashgov.llm.decontamination import benchmark_overlaps, without_benchmark_passages
 from dashgov.llm.jaccard_join import similar_components, without_near_copies
 from dashgov.llm.license_scan import license_report
-from dashgov.llm.line_dedup import drop_boilerplate_lines
+from dashgov.llm.line_dedup import documents_without_boilerplate, drop_boilerplate_lines, pages_without_boilerplate
 from dashgov.llm.repeat_removal import without_repeats
 from dashgov.llm.suffix_array import suffix_array
 
@@ -143,3 +143,17 @@ def test_sibling_licenses_are_told_apart(spark):
     docs = spark.createDataFrame(list(enumerate(texts.values())), DOCS)
     found = {r.doc_id: set(r.labels.split(",")) - {"gpl", "cc-by"} for r in license_report(docs).collect()}
     assert found == {i: {label} - {""} for i, label in enumerate(texts)}
+
+
+def test_boilerplate_goes_from_every_source_and_host(spark, tmp_path):
+    # 3 % of one source's documents and 12 % of the other's have the footer; 0.5 % have an ordinary short line.
+    docs = [(i, f"own {i}" + "\nFooter" * (i % 100 < (3, 12)[i // 2000]) + "\nAnd." * (i % 200 == 50), f"s{i // 2000}")
+            for i in range(4000)]
+    spark.createDataFrame(docs, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = [r.text for r in documents_without_boilerplate(spark, str(tmp_path)).collect()]
+    assert len(texts) == 4000 and not any("Footer" in t for t in texts) and sum("And." in t for t in texts) == 20
+    html = "<html><style>p{}</style><body><p>own <b>%d</b></p><footer>Menu</footer></body></html>"
+    pages = [(i, f"http://{'A.example:80' if i < 9 else f'b{i}.example'}/{i}", html % i) for i in range(12)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: (r.host, r.text) for r in pages_without_boilerplate(spark, str(tmp_path)).collect()}
+    assert found[0] == ("a.example", "own 0") and found[9] == ("b9.example", "own 9\nMenu") and len(found) == 12
