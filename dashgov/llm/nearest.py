@@ -25,14 +25,20 @@ WINDOW = 0.1
 SAMPLE = 10_000
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, vector`` of the rows that can be compared: full length, finite, and not zero."""
+def finite_vectors(vectors: DataFrame) -> DataFrame:
+    """``vec_id, vector`` of the rows whose vector is finite and not zero."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     good = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) \
         & F.exists("vector", lambda x: x != 0)
-    rows = rows.where(good)
-    length = F.broadcast(rows.agg(F.max(F.size("vector")).alias("length")))  # one row
-    return rows.join(length, F.size("vector") == F.col("length")).select("vec_id", "vector")
+    return rows.where(good)
+
+
+def usable_vectors(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The finite rows of both tables that have the most frequent length of ``vectors``, the larger one if two tie."""
+    rows, size = finite_vectors(vectors), F.size("vector")
+    lengths = rows.groupBy(size.alias("length")).count()
+    usual = F.broadcast(lengths.agg(F.max_by("length", F.struct("count", "length")).alias("length")))  # one row
+    return tuple(x.join(usual, size == F.col("length")).select("vec_id", "vector") for x in (rows, finite_vectors(queries)))
 
 
 def _projections(vectors: DataFrame):
@@ -53,10 +59,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, wind
 
     Both tables have ``vec_id, embedding``; a query's own row is no candidate of its own. ``score`` is the
     Euclidean distance; ties go to the smaller ``vec_id``. Rows whose vector is null, zero, of another
-    length or holds a null or non-finite number take no part. Equal vectors are all found in the order of
+    length than most or holds a null or non-finite number take no part. Equal vectors are all found in the order of
     their ids: more than ``k + 1`` of them are not needed.
     """
-    rows, asked = usable_vectors(vectors), usable_vectors(queries)
+    rows, asked = usable_vectors(vectors, queries)
     same = Window.partitionBy("vector").orderBy("vec_id")
     rows = rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1).drop("copy")
     both, _ = materialize(rows.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True))), "vectors")

@@ -108,6 +108,15 @@ def test_neighbours_are_found(spark):
     assert nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_a_longer_vector_does_not_displace_the_others(spark):
+    x = np.random.default_rng(2).normal(size=(50, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(100, [1.0] * 17)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (0, 100)"), k=3).orderBy("rank").collect()
+    far = np.sqrt(((x - x[0]) ** 2).sum(axis=1))
+    assert [(r.query_id, r.vec_id) for r in found] == [(0, i) for i in np.argsort(far)[1:4]]
+
+
 def test_chat_parts_and_control_strings(spark):
     # Made-up chat turns; some imitate the template's control strings.
     part = lambda kind, text=None, ref=None, **size: (kind, text, ref, *(size.get(k) for k in ("width", "height", "seconds", "pages")))
