@@ -16,10 +16,19 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dashgov.llm.tokens import chunks_of_texts, tokenizer_file
+from dashgov.llm.tokens import chunks_of_texts, encoder, tokenizer_file
 
 # Parts of a text have at most this many bytes.
 LEAF_BYTES = 2048
+# Characters of text that a worker encodes at once.
+CHUNK_CHARS = 500_000
+
+
+def _byte_signs() -> dict[str, int]:
+    """The byte that each sign of a byte-level vocabulary stands for: itself if it can be seen, else the next from 256."""
+    seen = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    unseen = sorted(set(range(256)) - set(seen))
+    return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(unseen)}
 
 
 class TreeEncoder:
@@ -36,17 +45,28 @@ class TreeEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._leaf = leaf_bytes
+        self._words = encoder(path)
         added = {i: t.content for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._added, signs = list(added.values()), _byte_signs()
         tokens = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._sizes = np.zeros(max(tokens.values()) + 1, dtype=np.int64)  # bytes of each id
+        self._bytes = [b""] * (max(tokens.values()) + 1)
         for token, i in tokens.items():
-            self._sizes[i] = len(added[i].encode()) if i in added else len(token)
+            self._bytes[i] = added[i].encode() if i in added else bytes(signs[c] for c in token)
+        self._sizes = np.array([len(b) for b in self._bytes])
         # A window reaches past any special token that the join cuts, and past what the word pattern looks ahead.
         self._reach = max([16, *[len(t.encode()) + 1 for t in added.values()]])
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype=np.int32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _leaf_ids(self, leaves: list[str]) -> list[np.ndarray]:
+        """The ids of short texts; words met before are not encoded again."""
+        ids = [np.frombuffer(b, dtype=np.int32) for b in self._words.encode(leaves)]
+        for i, leaf in enumerate(leaves):
+            if any(t in leaf for t in self._added):  # the memory of words knows no special tokens
+                ids[i] = self._ids([leaf])[0]
+        return ids
+
     def _parts(self, data: bytes) -> list[int]:
         """Where the parts of a text begin, with its end: halves of halves, cut between characters."""
         n = 1
@@ -85,7 +105,7 @@ class TreeEncoder:
         """The ids of each text, equal to those that the library gives the whole text."""
         data = [t.encode() for t in texts]
         cuts = [self._parts(d) for d in data]
-        leaves = iter(self._ids([d[a:b].decode() for d, c in zip(data, cuts, strict=True) for a, b in zip(c, c[1:])]))
+        leaves = iter(self._leaf_ids([d[a:b].decode() for d, c in zip(data, cuts, strict=True) for a, b in zip(c, c[1:])]))
         out = []
         for d, c in zip(data, cuts, strict=True):
             parts = [next(leaves) for _ in c[1:]]
@@ -95,9 +115,9 @@ class TreeEncoder:
             out.append(parts[0])
         return out
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        """The text of each list of ids, with the strings of special tokens."""
-        return self._tokenizer.decode_batch(ids, skip_special_tokens=False)
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids, with the strings of special tokens."""
+        return b"".join(map(self._bytes.__getitem__, ids.tolist())).decode(errors="replace")
 
 
 @cache
@@ -107,33 +127,24 @@ def tree_encoder(path: str) -> TreeEncoder:
 
 
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, ids`` for each row of ``docs`` (``doc_id, text``); a null text is an empty one and has no ids.
+    """``doc_id, ids, decoded`` for each row of ``docs`` (``doc_id, text``); ``decoded`` is the text that the ids stand for.
 
-    ``vocabulary`` is a byte-level file of the tokenizers library that every executor can open.
+    A null text is an empty one and has no ids. ``vocabulary`` is a byte-level file of the tokenizers library that
+    every executor can open.
     """
     def encode(batches: Iterator) -> Iterator:
         import pyarrow as pa
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            for a, b in chunks_of_texts(texts):
+            for a, b in chunks_of_texts(texts, CHUNK_CHARS):
                 ids = tree_encoder(vocabulary).encode(texts[a:b])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.ListArray.from_arrays(ends, np.concatenate(ids))],
-                    ["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
-
-
-def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """``doc_id, ids, text`` for each row of ``encoded`` (``doc_id, ids``)."""
-    def decode(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-        for batch in batches:
-            texts = tree_encoder(vocabulary).decode(batch.column("ids").to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+                    [batch.column("doc_id").slice(a, b - a), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                     pa.array(map(tree_encoder(vocabulary).decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode, "doc_id long, ids array<int>, decoded string")
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -141,8 +152,7 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
     A null text is an empty one. Rows with a repeated or null ``doc_id`` stay rows of their own.
     """
-    path = tokenizer_file("byte_bpe_50k.json")
-    both = decode_ids(encode_texts(spark.read.parquet(f"{root}/documents.parquet"), path), path)
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-                       F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+    encoded = encode_texts(spark.read.parquet(f"{root}/documents.parquet"), tokenizer_file("byte_bpe_50k.json"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

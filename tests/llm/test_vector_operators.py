@@ -127,7 +127,10 @@ def test_joined_parts_have_the_ids_of_the_whole_text():
     for leaf in (16, 100):
         encoder = tree_encoding.TreeEncoder(path, leaf)
         assert [ids.tolist() for ids in encoder.encode(texts)] == wanted
-        assert encoder.decode(wanted) == texts
+        assert [encoder.decode(np.array(ids)) for ids in wanted] == texts
+    # Ids that cut a character, as any ids may.
+    cut = [r.choices(range(50257), k=20) for _ in range(300)]
+    assert [encoder.decode(np.array(ids)) for ids in cut] == library.decode_batch(cut, skip_special_tokens=False)
 
 
 def test_encoded_documents(spark):
