@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dashgov.functions import app_link, display_name, strip_whitespace
 from dashgov.operators.access import owned_by, public_app, viewer_facet_scope
 from dashgov.operators.ordering import position_in_order
-from dashgov.schemas import (DEFAULT_LINK, DEFAULT_OWNER, DEFAULT_PERSONA, DEFAULT_STATUS,
+from dashgov.schemas import (DEFAULT_LINK, DEFAULT_OWNER, DEFAULT_PERSONA, DEFAULT_STATUS, PERSONAS,
                              POWER_BI_BASE, QLIK_BASE)
 
 LINKS = ["documentation_link", "kpi_definitions_link", "work_instructions_link"]
@@ -17,6 +17,8 @@ SERVED_COLUMNS = ["favorite", "app_id", "platform", "app_name", "space_name", "e
                   "app_owner_name", "app_link", "approved_status", "persona", "documentation_link",
                   "kpi_definitions_link", "work_instructions_link", "last_updated"]
 FACETS = ["space_name", "platform", "environment"]
+# What a user sees of a dashboard when choosing what to pin.
+PICKER_COLUMNS = ["favorite", "app_id", "platform", "environment", "app_name", "space_name", "app_link"]
 
 
 def _active(selection: str | None) -> bool:
@@ -173,3 +175,31 @@ def facet_options(catalog: DataFrame, steward: bool) -> DataFrame:
     # Binary order of UTF-8 text: compare the encoded bytes.
     opts = opts.withColumn("_bytes", F.encode("value", "UTF-8"))
     return position_in_order(opts, ["_bytes"], group=["facet"]).select("facet", "value", "position")
+
+
+def facet_counts(shown: DataFrame, options: DataFrame, space: str | None = "All", platform: str | None = "All",
+                 environment: str | None = "All", persona: str | None = "All") -> DataFrame:
+    """For each facet value, the apps that have it among those that the other facets' selections leave.
+
+    ``shown`` has the apps that the user may see with their persona, and ``options`` the values of the space, platform
+    and environment facets. One pass counts all four facets as grouping sets. Values that no app has left count 0.
+    """
+    chosen = dict(zip([*FACETS, "persona"], (space, platform, environment, persona), strict=True))
+    rows = shown.select(*FACETS, F.coalesce("persona", F.lit(DEFAULT_PERSONA)).alias("persona"))
+    fits = {f: F.coalesce(F.col(f) == F.lit(v), F.lit(False)) if _active(v) else F.lit(True) for f, v in chosen.items()}
+    for facet in chosen:
+        others = F.lit(True)
+        for other in chosen:
+            if other != facet:
+                others = others & fits[other]
+        rows = rows.withColumn(f"in_{facet}", others)
+    counts = rows.groupingSets([[f] for f in chosen], *chosen).agg(
+        *[F.count_if(f"in_{f}").alias(f"n_{f}") for f in chosen], *[F.grouping(f).alias(f"not_{f}") for f in chosen])
+    # Each row counts one facet; the others' columns are NULL in it.
+    own = F.coalesce(*[F.when(F.col(f"not_{f}") == 0, F.struct(
+        F.lit(f).alias("facet"), F.col(f).alias("value"), F.col(f"n_{f}").alias("apps"))) for f in chosen])
+    personas = F.explode(F.array(*[F.lit(p) for p in PERSONAS]))
+    one_row = shown.sparkSession.range(1)
+    listed = options.select("facet", "value").unionByName(one_row.select(F.lit("persona").alias("facet"), personas.alias("value")))
+    return listed.join(counts.select(own.alias("c")).select("c.*"), ["facet", "value"], "left") \
+        .select("facet", "value", F.coalesce("apps", F.lit(0)).alias("apps"))

@@ -87,6 +87,35 @@ def owner_directory_match(apps: DataFrame, users: DataFrame) -> DataFrame:
                     F.when(matches == 1, F.col("_login")).alias("owner_login"), "workspace_id", "platform")
 
 
+def _deletions(texts: DataFrame, column: str) -> DataFrame:
+    """Each text whole and with each one of its characters left out: ``variant``, and the place and sign left out."""
+    text = F.col(column)
+    places = F.sequence(F.lit(0), F.char_length(text))  # place 0 leaves out nothing
+    return texts.withColumn("at", F.explode(places)).withColumns({
+        "variant": F.when(F.col("at") == 0, text).otherwise(
+            F.concat(F.substring(text, F.lit(1), F.col("at") - 1), F.substring(text, F.col("at") + 1, F.char_length(text)))),
+        "sign": F.when(F.col("at") > 0, F.substring(text, F.col("at"), F.lit(1)))})
+
+
+def misspelt_owners(apps: DataFrame, users: DataFrame) -> DataFrame:
+    """Logins whose display name is one typing error away from the name of an owner that matches nobody.
+
+    An error is a character added, left out or replaced, or two neighbours swapped. Two such names are equal after one
+    character or none is left out of each, so they meet in a join on these variants and no pairs of all names are made.
+    """
+    owners = owner_directory_match(apps, users).where("status = 'unmatched'") \
+        .groupBy(F.lower("app_owner_name").alias("owner")).agg(F.count(F.lit(1)).alias("apps"))
+    people = users.select(strip_whitespace("email").alias("login")).where("login IS NOT NULL").distinct() \
+        .withColumn("display_name", display_name("login")).withColumn("name", F.lower("display_name"))
+    o, p = _deletions(owners, "owner").alias("o"), _deletions(people, "name").alias("p")
+    apart = F.col("o.at") - F.col("p.at")
+    one_side = (F.col("o.at") == 0) | (F.col("p.at") == 0)  # one character more on one side
+    swapped = (F.abs(apart) == 1) & (F.col("o.sign") == F.col("p.sign"))
+    return o.join(p, F.col("o.variant") == F.col("p.variant")) \
+        .where((F.col("owner") != F.col("name")) & (one_side | (apart == 0) | swapped)) \
+        .select("owner", "login", "display_name", "apps").distinct()
+
+
 def owners_without_grant(apps: DataFrame, users: DataFrame, grants: DataFrame) -> DataFrame:
     """Apps whose uniquely matched owner holds no grant on the app's workspace."""
     m = owner_directory_match(apps, users).where((F.col("status") == "unique") & F.col("workspace_id").isNotNull())

@@ -57,6 +57,9 @@ def persona_model_report(catalog: DataFrame, governance: DataFrame) -> DataFrame
     """Held-out accuracy of the persona model and of always predicting the most frequent label."""
     data = persona_training_set(catalog, governance)
     train, test = data.where(~held_out(F.col("app_id"))), data.where(held_out(F.col("app_id")))
+    if train.isEmpty():
+        nothing = F.lit(None).cast("double")
+        return test.agg(nothing.alias("accuracy"), nothing.alias("baseline"), F.count(F.lit(1)).alias("held_out_apps"))
     model = fit_persona_model(train)
     labels = model.stages[-2].labels
     pred = model.transform(test).withColumn(
@@ -70,9 +73,11 @@ def persona_model_report(catalog: DataFrame, governance: DataFrame) -> DataFrame
 
 
 def persona_suggestion(catalog: DataFrame, governance: DataFrame) -> DataFrame:
-    """A suggested persona with confidence for every catalog app lacking one."""
-    data = persona_training_set(catalog, governance)
-    model = fit_persona_model(data.where(~held_out(F.col("app_id"))))
+    """A suggested persona with confidence for every catalog app lacking one; none before any persona was assigned."""
+    train = persona_training_set(catalog, governance).where(~held_out(F.col("app_id")))
+    if train.isEmpty():
+        return catalog.limit(0).select("app_id", F.lit("").alias("suggested_persona"), F.lit(0.0).alias("confidence"))
+    model = fit_persona_model(train)
     labels = model.stages[-2].labels
     g = governance.select("app_id", "persona")
     todo = catalog.join(g, "app_id", "left").where(
@@ -89,7 +94,7 @@ def approval_prediction(catalog: DataFrame, governance: DataFrame) -> DataFrame:
 
     Reviewed apps ('Yes' against 'No' or 'Needs Review') train a logistic
     regression on the catalog attributes plus persona and documentation
-    presence. Pending apps (status 'Pending', NULL or no record) are scored.
+    presence. Pending apps (status 'Pending', NULL or no record) are scored; none before any review.
     """
     g = governance.select("app_id", "approved_status", "persona", "documentation_link")
     j = catalog.join(g, "app_id", "left").withColumns({
@@ -101,6 +106,9 @@ def approval_prediction(catalog: DataFrame, governance: DataFrame) -> DataFrame:
     reviewed = j.where(F.col("approved_status").isin("Yes", "No", "Needs Review")) \
         .withColumn("label", (F.col("approved_status") == "Yes").cast("double"))
     pending = j.where(F.col("approved_status").isNull() | (F.col("approved_status") == "Pending"))
+    if reviewed.isEmpty():
+        return pending.limit(0).select("app_id", "platform", "department", F.lit(0.0).alias("approval_probability"),
+                                       F.lit(False).alias("predicted_approved"))
     cats = CATEGORICAL + ["persona"]
     idx = StringIndexer(inputCols=cats, outputCols=[c + "_i" for c in cats], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[c + "_i" for c in cats], outputCols=[c + "_v" for c in cats],

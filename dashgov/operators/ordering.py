@@ -37,6 +37,10 @@ def position_in_order(df: DataFrame, order: Sequence[Column | str], group: Seque
     counts = tagged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    j = tagged.join(offsets, ["_pid", *group])
+    # NULL is a group like any other.
+    same = F.col("t._pid") == F.col("o._pid")
+    for g in group:
+        same = same & F.col(f"t.`{g}`").eqNullSafe(F.col(f"o.`{g}`"))
+    j = tagged.alias("t").join(offsets.alias("o"), same).select("t.*", "_first", "_before")
     return j.withColumn(name, (F.col("_local") - F.col("_first") + 1 + F.col("_before")).cast("int")) \
         .drop("_mid", "_pid", "_local", "_first", "_before")

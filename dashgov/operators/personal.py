@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dashgov.functions import apply_visual_height, embed_host, embed_scheme_is_insecure, pinned_label
+from dashgov.functions import (app_link, apply_visual_height, display_name, embed_host, embed_scheme_is_insecure,
+                               pinned_label, strip_whitespace)
+from dashgov.operators.access import owned_by, public_app, with_steward_flag
 from dashgov.operators.ordering import position_in_order
 from dashgov.schemas import DEFAULT_HEIGHT, DEFAULT_WIDTH, GRID_WIDTHS, HEIGHT_MAX, HEIGHT_MIN, HEIGHT_STEP
 
@@ -178,6 +180,32 @@ def apply_visual_changes(visuals: DataFrame, changes: DataFrame) -> tuple[DataFr
     return nxt, rejected
 
 
+def pinned_tiles(pins: DataFrame, catalog: DataFrame, stewards: DataFrame) -> DataFrame:
+    """The pinned dashboards on every user's home page, latest review first.
+
+    ``catalog`` carries each app's review. Only pinned pairs are looked at, so the work grows with the pins and not
+    with users times apps. A user's tiles belong to the exact ``user_email``; what they may see is decided without its
+    outer whitespace.
+    """
+    pairs = with_steward_flag(pins.select(*PAIR).distinct().withColumn("_login", strip_whitespace("user_email")),
+                              "_login", stewards)
+    own = F.coalesce(owned_by(F.col("app_owner_name"), display_name("_login")), F.lit(False))
+    seen = pairs.join(catalog, "app_id").where(F.col("is_steward") | public_app(F.col("space_name")) | own).select(
+        *PAIR, "last_updated", pinned_label("platform", "app_name").alias("label"),
+        app_link("platform", "workspace_id", "app_id").alias("content"))
+    placed = position_in_order(seen, [F.col("last_updated").desc_nulls_last(), "app_id"], group=["user_email"])
+    return placed.select("user_email", F.lit("pinned").alias("section"), "position", "app_id", "label", "content",
+                         F.lit(None).cast("string").alias("grid_width"), F.lit(None).cast("int").alias("height_px"))
+
+
+def visual_tiles(visuals: DataFrame) -> DataFrame:
+    """The embedded visuals on every user's home page, oldest first."""
+    nothing = F.lit(None).cast("string")
+    return user_visuals(visuals).select("user_email", F.lit("visual").alias("section"), "position", nothing.alias("app_id"),
+                                        nothing.alias("label"), F.col("rendered_code").alias("content"), "grid_width",
+                                        "height_px")
+
+
 def embed_hosts(visuals: DataFrame) -> DataFrame:
     """Hosts that embedded visuals load from: rows, distinct users and plain-http rows per host."""
     v = visuals.select("user_email", embed_host("iframe_code").alias("host"),

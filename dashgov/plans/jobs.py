@@ -45,12 +45,18 @@ def _serving_folder(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_dir(spark)}/serving/{hashlib.sha256(root.encode()).hexdigest()[:16]}"
 
 
+def _catalog_table(spark: SparkSession, root: str) -> str:
+    """Where the catalog of the extracts that ``root`` holds now is published: newer extracts have another place."""
+    extracts = storage.input_fingerprint(spark, _t(spark, root, "app_extracts"), _t(spark, root, "bi_workspaces"))
+    return f"{_serving_folder(spark, root)}/catalog-{extracts}"
+
+
 def _catalog(spark, root) -> DataFrame:
-    """The published catalog; built on first use. ``build_catalog`` publishes a newer one."""
-    folder = _serving_folder(spark, root)
-    if storage.current_version(spark, f"{folder}/catalog") is None:
+    """The published catalog; built on first use, and again once other extracts have landed."""
+    table = _catalog_table(spark, root)
+    if storage.current_version(spark, table) is None:
         return build_catalog(spark, root)
-    return storage.read_snapshot(spark, f"{folder}/catalog", schemas.CATALOG)
+    return storage.read_snapshot(spark, table, schemas.CATALOG)
 
 
 def _published(df: DataFrame, folder: str, schema) -> DataFrame:
@@ -90,24 +96,22 @@ def land_workspace_extracts(landed: DataFrame, bronze_path: str) -> None:
     append_new_batches(stamped, bronze_path, ["batch_id"])
 
 
-BRONZE_APP_COLUMNS = ["app_id", "app_name", "workspace_id", "owner_name", "created_at", "platform", "tags",
-                      "batch_id", "extracted_at", "ingestion_timestamp", "source_system"]
-BRONZE_WS_COLUMNS = ["workspace_id", "workspace_name", "workspace_type", "platform", "department", "batch_id",
-                     "extracted_at", "ingestion_timestamp", "source_system"]
+BRONZE_APP_COLUMNS = schemas.BRONZE_APPS.names
+BRONZE_WS_COLUMNS = schemas.BRONZE_WORKSPACES.names
 
 
 def bronze_ingest_apps(spark: SparkSession, root: str, bronze_path: str | None = None) -> DataFrame:
     """Land app extracts into append-only bronze; returns the bronze table."""
     bronze_path = bronze_path or run_folder(spark, "bronze_apps")
     land_app_extracts(_t(spark, root, "app_extracts"), bronze_path)
-    return storage.read_appended(spark, bronze_path).select(*BRONZE_APP_COLUMNS)
+    return storage.read_appended(spark, bronze_path, schemas.BRONZE_APPS).select(*BRONZE_APP_COLUMNS)
 
 
 def bronze_ingest_workspaces(spark: SparkSession, root: str, bronze_path: str | None = None) -> DataFrame:
     """Land workspace extracts into append-only bronze; returns the bronze table."""
     bronze_path = bronze_path or run_folder(spark, "bronze_workspaces")
     land_workspace_extracts(_t(spark, root, "bi_workspaces"), bronze_path)
-    return storage.read_appended(spark, bronze_path).select(*BRONZE_WS_COLUMNS)
+    return storage.read_appended(spark, bronze_path, schemas.BRONZE_WORKSPACES).select(*BRONZE_WS_COLUMNS)
 
 
 def bronze_ingest_directory(spark: SparkSession, root: str, out: str | None = None,
@@ -119,7 +123,7 @@ def bronze_ingest_directory(spark: SparkSession, root: str, out: str | None = No
     grants = refine.audit_stamp(_t(spark, root, "access_grants"), ntz_literal(clock))
     storage.append(users, f"{out}/users")
     storage.append(grants, f"{out}/grants")
-    return storage.read_appended(spark, f"{out}/grants").select(
+    return storage.read_appended(spark, f"{out}/grants", schemas.BRONZE_GRANTS).select(
         "assignment_id", "workspace_id", "user_id", "role", "granted_at", "platform", "ingestion_timestamp",
         "source_system")
 
@@ -153,9 +157,9 @@ def medallion_refresh(spark: SparkSession, root: str, warehouse: str | None = No
     warehouse = warehouse or run_folder(spark, "medallion")
     land_app_extracts(_t(spark, root, "app_extracts"), f"{warehouse}/bronze_apps")
     land_workspace_extracts(_t(spark, root, "bi_workspaces"), f"{warehouse}/bronze_workspaces")
-    bronze_apps = storage.read_appended(spark, f"{warehouse}/bronze_apps") \
+    bronze_apps = storage.read_appended(spark, f"{warehouse}/bronze_apps", schemas.BRONZE_APPS) \
         .withColumnRenamed("ingestion_timestamp", "landed_at")
-    bronze_ws = storage.read_appended(spark, f"{warehouse}/bronze_workspaces")
+    bronze_ws = storage.read_appended(spark, f"{warehouse}/bronze_workspaces", schemas.BRONZE_WORKSPACES)
     storage.publish(refine.silver_apps(bronze_apps), f"{warehouse}/silver_apps")
     storage.publish(refine.silver_workspaces(bronze_ws), f"{warehouse}/silver_workspaces")
     s_apps = storage.read_snapshot(spark, f"{warehouse}/silver_apps", schemas.SILVER_APPS)
@@ -198,15 +202,16 @@ def unified_extract(spark: SparkSession, root: str) -> DataFrame:
 def build_catalog(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Build the ten-column catalog from all providers and publish it for serving; create missing state tables.
 
-    Run it after new extracts have landed: serving reads the newest published catalog.
+    Serving reads the published catalog, and builds it itself when it finds extracts that landed since.
     """
+    table = f"{warehouse}/catalog" if warehouse else _catalog_table(spark, root)
     warehouse = warehouse or _serving_folder(spark, root)
     apps = union_providers([_t(spark, root, "app_extracts")])
     catalog = refine.build_catalog(refine.silver_apps(apps), _silver_workspaces(spark, root))
-    storage.publish(catalog, f"{warehouse}/catalog")
+    storage.publish(catalog, table)
     for name, schema in STATE_TABLES.items():
         storage.ensure_table(spark, f"{warehouse}/{name}", schema)
-    return storage.read_snapshot(spark, f"{warehouse}/catalog", schemas.CATALOG)
+    return storage.read_snapshot(spark, table, schemas.CATALOG)
 
 
 def preview_apps(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
@@ -223,13 +228,20 @@ def _reviews(spark, root, state_root: str | None) -> DataFrame:
     return _t(spark, root, "governance_records")
 
 
+def _pins(spark, root, state_root: str | None) -> DataFrame:
+    """The newest favorites published in ``state_root``; the landed pins if there are none."""
+    if state_root and storage.current_version(spark, f"{state_root}/favorites") is not None:
+        return storage.read_snapshot(spark, f"{state_root}/favorites", schemas.FAVORITES)
+    return _t(spark, root, "favorite_pins")
+
+
 def _served(spark, root, user_email, space, platform, environment, persona, state_root=None) -> DataFrame:
     if user_email == TOP_PINNER:
-        pins = _t(spark, root, "favorite_pins").groupBy("user_email").count()
+        pins = _pins(spark, root, state_root).groupBy("user_email").count()
         top = pins.orderBy(F.col("count").desc(), "user_email").first()
         user_email = top.user_email if top else None
     return cat.served_rows(_catalog(spark, root), _reviews(spark, root, state_root),
-                           _t(spark, root, "favorite_pins"), _t(spark, root, "steward_list"),
+                           _pins(spark, root, state_root), _t(spark, root, "steward_list"),
                            user_email, space, platform, environment, persona)
 
 
@@ -238,7 +250,7 @@ def browse_catalog(spark: SparkSession, root: str, user_email: str | None = TOP_
                    state_root: str | None = None) -> DataFrame:
     """The governed catalog served to one user, latest review first.
 
-    ``state_root`` is where ``review_cycle`` or ``review_rounds`` saved the reviews to show.
+    ``state_root`` is where ``review_cycle``, ``review_rounds`` or ``save_requests`` saved the state to show.
     """
     return cat.order_by_last_action(_served(spark, root, user_email, space, platform, environment, persona, state_root))
 
@@ -267,6 +279,64 @@ def pinned_dashboards(spark: SparkSession, root: str, user_email: str | None = T
     return personal.pinned_dashboards(_served(spark, root, user_email, "All", "All", "All", "All"))
 
 
+def dashboard_picker(spark: SparkSession, root: str, user_email: str | None = TOP_PINNER,
+                     state_root: str | None = None) -> DataFrame:
+    """The dashboards one user can pin, and whether they did, in the order of ``browse_catalog``."""
+    return browse_catalog(spark, root, user_email, state_root=state_root).select(*cat.PICKER_COLUMNS)
+
+
+def facet_counts(spark: SparkSession, root: str, user_email: str | None = "dev_user", space: str = "All",
+                 platform: str = "Power BI", environment: str = "PROD", persona: str = "All") -> DataFrame:
+    """How many dashboards each facet value would leave under the selections made in the other facets."""
+    login = cat.normalise_login(user_email)
+    steward = cat.is_steward(_t(spark, root, "steward_list"), login)
+    catalog = _catalog(spark, root)
+    shown = cat.apply_visibility(cat.governance_overlay(catalog, _t(spark, root, "governance_records")), steward, login)
+    return cat.facet_counts(shown, cat.facet_options(catalog, steward), space, platform, environment, persona)
+
+
+REQUEST_RUNS = 3
+
+
+def save_requests(spark: SparkSession, root: str, state_root: str, up_to: int | None = None) -> None:
+    """Apply the pin and visual requests up to the number ``up_to`` that are not in the saved state yet.
+
+    A run starts from the newest favorites and visuals in ``state_root``, or from the landed tables, and publishes
+    the next ones under the last request's number. Rejected visual requests are published beside them.
+    """
+    for table, requests, stored, apply in (
+            ("favorites", "favorite_toggles", "favorite_pins", personal.apply_favorite_toggles),
+            ("visuals", "visual_changes", "visual_embeds", personal.apply_visual_changes)):
+        schema = schemas.TABLES[stored]
+        done = storage.current_version(spark, f"{state_root}/{table}")
+        new = _t(spark, root, requests)
+        new = new.where((F.col("seq") > (done[0] if done else -1)) & (F.lit(up_to is None) | (F.col("seq") <= up_to)))
+        last = new.agg(F.max("seq")).first()[0]
+        if last is None and done:
+            continue
+        before = storage.read_snapshot(spark, f"{state_root}/{table}", schema) if done else _t(spark, root, stored)
+        after, version = apply(before, new), last or 0
+        if table == "visuals":
+            after, rejected = after
+            storage.publish(rejected, f"{state_root}/rejected_visual_changes", version)
+        storage.publish(after, f"{state_root}/{table}", version)
+
+
+def home_pages(spark: SparkSession, root: str, state_root: str | None = None, runs: int = REQUEST_RUNS) -> DataFrame:
+    """Every user's home page from the saved state: dashboards that they pinned and still see, and their visuals.
+
+    Requests that are not saved yet are saved first, in ``runs`` runs over equal ranges of request numbers.
+    """
+    state_root = state_root or run_folder(spark, "home_pages")
+    last = max(_t(spark, root, t).agg(F.max("seq")).first()[0] or 0 for t in ("favorite_toggles", "visual_changes"))
+    for i in range(1, runs + 1):
+        save_requests(spark, root, state_root, last * i // runs)
+    catalog = cat.governance_overlay(_catalog(spark, root), _reviews(spark, root, state_root))
+    pinned = personal.pinned_tiles(_pins(spark, root, state_root), catalog, _t(spark, root, "steward_list"))
+    visuals = personal.visual_tiles(storage.read_snapshot(spark, f"{state_root}/visuals", schemas.VISUALS))
+    return pinned.unionByName(visuals)
+
+
 def user_roles(spark: SparkSession, root: str) -> DataFrame:
     """Login, display name and steward flag of every directory account."""
     return _user_roles(_t(spark, root, "directory_users"), _t(spark, root, "steward_list"))
@@ -454,6 +524,11 @@ def owner_directory_match(spark: SparkSession, root: str) -> DataFrame:
     return m.select("app_id", "app_owner_name", "matches", "status")
 
 
+def misspelt_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Directory logins that unmatched owner names one typing error away may stand for."""
+    return directory.misspelt_owners(_silver_apps(spark, root), _t(spark, root, "directory_users"))
+
+
 def owners_without_grant(spark: SparkSession, root: str) -> DataFrame:
     """Apps whose uniquely matched owner holds no grant on the app's workspace."""
     return directory.owners_without_grant(_silver_apps(spark, root), _t(spark, root, "directory_users"),
@@ -475,6 +550,11 @@ def app_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     return history.app_history_scd2(_t(spark, root, "app_extracts"))
 
 
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """What the catalog said about each app over time, its workspace's attributes included."""
+    return history.catalog_history(_t(spark, root, "app_extracts"), _t(spark, root, "bi_workspaces"))
+
+
 def workspace_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history of each workspace's name, type and department."""
     return history.workspace_history_scd2(_t(spark, root, "bi_workspaces"))
@@ -544,9 +624,13 @@ def app_sprawl_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters(_silver_apps(spark, root))
 
 
-def persona_suggestion(spark: SparkSession, root: str) -> DataFrame:
-    """Suggested persona and confidence for catalog apps without one."""
+def persona_suggestion(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
+    """Suggested persona and confidence for catalog apps without one.
+
+    How well the suggestions do on held-out apps is published in the folder ``report``.
+    """
     from dashgov.operators.ml import persona_suggestion as suggest
+    storage.publish(persona_model_report(spark, root), report or run_folder(spark, "persona_report"))
     return suggest(_catalog(spark, root), _t(spark, root, "governance_records"))
 
 

@@ -592,4 +592,80 @@ QUERIES: dict[str, str] = {
                (SELECT count(*) FROM status s WHERE s.round = r.round AND s.s = 'Pending') AS pending,
                (SELECT count(*) FROM status s WHERE s.round = r.round AND s.s <> 'Pending') AS reviewed
         FROM rounds r""",
+    "catalog_history": f"""WITH apps AS (
+          SELECT app_id, extracted_at AS moment, app_name, workspace_id, owner_name AS app_owner_name,
+                 {parse_ts('created_at')} AS created_at, platform
+          FROM app_extracts WHERE app_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY app_id, extracted_at ORDER BY {APP_ORDER}) = 1),
+        spaces AS (
+          SELECT workspace_id, platform, extracted_at AS moment, workspace_name, workspace_type, department FROM bi_workspaces
+          QUALIFY row_number() OVER (PARTITION BY workspace_id, platform, extracted_at
+                  ORDER BY workspace_name NULLS LAST, workspace_type NULLS LAST, department NULLS LAST) = 1),
+        moments AS (
+          SELECT app_id, moment FROM apps UNION
+          SELECT a.app_id, s.moment FROM apps a JOIN spaces s USING (workspace_id, platform) WHERE s.moment > a.moment),
+        rows_ AS (
+          SELECT m.app_id, m.moment, a.* EXCLUDE (app_id, moment), s.workspace_name AS space_name, s.workspace_type, s.department,
+                 CASE WHEN s.workspace_id IS NULL THEN 'Unknown' ELSE {env_tag('s.workspace_name')} END AS environment
+          FROM moments m ASOF JOIN apps a ON m.app_id = a.app_id AND m.moment >= a.moment
+          ASOF LEFT JOIN spaces s ON a.workspace_id = s.workspace_id AND a.platform = s.platform AND m.moment >= s.moment),
+        starts AS (
+          SELECT * FROM rows_ r WINDOW w AS (PARTITION BY app_id ORDER BY moment) QUALIFY lag(r.moment) OVER w IS NULL
+            OR (app_name, workspace_id, app_owner_name, created_at, platform, space_name, workspace_type, department, environment)
+               IS DISTINCT FROM lag((app_name, workspace_id, app_owner_name, created_at, platform, space_name, workspace_type,
+                                     department, environment)) OVER w)
+        SELECT app_id, moment AS valid_from, lead(moment) OVER (PARTITION BY app_id ORDER BY moment) AS valid_to,
+               * EXCLUDE (app_id, moment) FROM starts""",
 }
+QUERIES["facet_counts"] = f"""WITH {served_sql('dev_user')},
+    chosen AS (SELECT *, platform IS NOT DISTINCT FROM 'Power BI' AS p, environment = 'PROD' AS e FROM served),
+    options AS (SELECT facet, value FROM ({QUERIES['facet_options']}) UNION ALL
+        SELECT 'persona', unnest(['Unassigned', 'Executive Leadership', 'Department Head', 'Operations Manager',
+                                  'Data Analyst', 'Frontline Worker', 'Sales Rep', 'Finance Controller']))
+    SELECT facet, value, CASE facet
+        WHEN 'space_name' THEN (SELECT count(*) FROM chosen WHERE p AND e AND space_name = value)
+        WHEN 'platform' THEN (SELECT count(*) FROM chosen WHERE e AND platform = value)
+        WHEN 'environment' THEN (SELECT count(*) FROM chosen WHERE p AND environment = value)
+        ELSE (SELECT count(*) FROM chosen WHERE p AND e AND persona = value) END AS apps
+    FROM options"""
+QUERIES["home_pages"] = f"""WITH {CATALOG},
+    pins AS ({QUERIES['apply_favorite_toggles']}),
+    visuals AS ({QUERIES['apply_visual_changes']}),
+    pairs AS (SELECT DISTINCT user_email, app_id, {strip('user_email')} AS login FROM pins),
+    seen AS (
+      SELECT p.user_email, c.*, g.last_updated FROM pairs p JOIN catalog c USING (app_id) LEFT JOIN governance_records g USING (app_id)
+      WHERE p.login IN (SELECT email FROM steward_list) OR {public('c.space_name')}
+         OR lower(c.app_owner_name) = lower({display('p.login')}))
+    SELECT user_email, 'pinned' AS section, CAST(row_number() OVER (PARTITION BY user_email
+             ORDER BY last_updated DESC NULLS LAST, app_id) AS INTEGER) AS position, app_id,
+           CASE WHEN platform = 'Power BI' THEN '\U0001F4CA' ELSE '\U0001F4C8' END || coalesce(' ' || app_name, '') AS label,
+           CASE WHEN platform = 'Power BI' THEN 'https://app.powerbi.com/groups/' || workspace_id || '/reports/' || app_id
+                ELSE 'https://your-tenant.eu.qlikcloud.com/sense/app/' || app_id END AS content,
+           NULL AS grid_width, NULL AS height_px FROM seen
+    UNION ALL
+    SELECT user_email, 'visual', position, NULL, NULL, rendered_code, grid_width, height_px
+    FROM ({QUERIES['user_visuals'].replace('FROM visual_embeds', 'FROM visuals')})"""
+
+# The catalog after each month is built anew from all records that had arrived by its end.
+CATALOG_REFRESH_RUNS = f"""WITH months AS (
+      SELECT DISTINCT date_trunc('month', landed_at) AS run FROM app_extracts
+      UNION SELECT date_trunc('month', extracted_at) FROM bi_workspaces),
+    apps AS (
+      SELECT m.run, a.* FROM months m JOIN app_extracts a ON a.landed_at < m.run + INTERVAL 1 MONTH AND a.app_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY m.run, app_id ORDER BY {APP_ORDER}) = 1),
+    spaces AS (
+      SELECT m.run, w.* FROM months m JOIN bi_workspaces w ON w.extracted_at < m.run + INTERVAL 1 MONTH
+      QUALIFY row_number() OVER (PARTITION BY m.run, workspace_id, platform ORDER BY extracted_at DESC,
+              workspace_name NULLS LAST, workspace_type NULLS LAST, department NULLS LAST) = 1),
+    states AS (
+      SELECT a.run, a.app_id, (a.app_name, a.workspace_id, a.owner_name, {parse_ts('a.created_at')}, a.platform) AS own,
+             (w.workspace_name, w.workspace_type, w.department) AS space
+      FROM apps a LEFT JOIN spaces w ON w.run = a.run AND w.workspace_id = a.workspace_id AND w.platform = a.platform),
+    steps AS (
+      SELECT *, lag(run) OVER w IS NULL AS new, own IS DISTINCT FROM lag(own) OVER w AS own_differs,
+             space IS DISTINCT FROM lag(space) OVER w AS space_differs
+      FROM states WINDOW w AS (PARTITION BY app_id ORDER BY run))
+    SELECT CAST(m.run AS DATE) AS run, count(app_id) AS apps, count(*) FILTER (WHERE new) AS added,
+           count(*) FILTER (WHERE NOT new AND (own_differs OR space_differs)) AS changed,
+           count(*) FILTER (WHERE NOT new AND NOT own_differs AND space_differs) AS by_workspace
+    FROM months m LEFT JOIN steps s ON s.run = m.run GROUP BY m.run"""

@@ -13,49 +13,49 @@ I = T.IntegerType()
 B = T.BooleanType()
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_of(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
 # Provider entity contract: the columns every BI platform's extract must supply.
-WORKSPACE_ENTITY = _struct(("workspace_id", S), ("workspace_name", S), ("workspace_type", S),
+WORKSPACE_ENTITY = struct_of(("workspace_id", S), ("workspace_name", S), ("workspace_type", S),
                            ("platform", S), ("department", S))
-APP_ENTITY = _struct(("app_id", S), ("app_name", S), ("workspace_id", S), ("owner_name", S),
+APP_ENTITY = struct_of(("app_id", S), ("app_name", S), ("workspace_id", S), ("owner_name", S),
                      ("created_at", S), ("platform", S))
-USER_ENTITY = _struct(("user_id", S), ("user_name", S), ("email", S))
-ACCESS_ENTITY = _struct(("assignment_id", S), ("workspace_id", S), ("user_id", S), ("role", S),
+USER_ENTITY = struct_of(("user_id", S), ("user_name", S), ("email", S))
+ACCESS_ENTITY = struct_of(("assignment_id", S), ("workspace_id", S), ("user_id", S), ("role", S),
                         ("granted_at", S))
 
 # Landed extract records as they arrive from providers (entity columns plus batch metadata).
-APP_EXTRACTS = _struct(("app_id", S), ("app_name", S), ("workspace_id", S), ("owner_name", S),
+APP_EXTRACTS = struct_of(("app_id", S), ("app_name", S), ("workspace_id", S), ("owner_name", S),
                        ("created_at", S), ("platform", S), ("tags", T.ArrayType(S, True)),
                        ("batch_id", L), ("extracted_at", TS), ("landed_at", TS))
-BI_WORKSPACES = _struct(("workspace_id", S), ("workspace_name", S), ("workspace_type", S),
+BI_WORKSPACES = struct_of(("workspace_id", S), ("workspace_name", S), ("workspace_type", S),
                         ("platform", S), ("department", S), ("batch_id", L), ("extracted_at", TS))
-DIRECTORY_USERS = _struct(("user_id", S), ("user_name", S), ("email", S), ("platform", S),
+DIRECTORY_USERS = struct_of(("user_id", S), ("user_name", S), ("email", S), ("platform", S),
                           ("batch_id", L), ("extracted_at", TS))
-ACCESS_GRANTS = _struct(("assignment_id", S), ("workspace_id", S), ("user_id", S), ("role", S),
+ACCESS_GRANTS = struct_of(("assignment_id", S), ("workspace_id", S), ("user_id", S), ("role", S),
                         ("granted_at", S), ("platform", S))
 # Dated full listings of a platform's grants.
-GRANT_EXTRACTS = T.StructType(ACCESS_GRANTS.fields + _struct(("batch_id", L), ("extracted_at", TS)).fields)
+GRANT_EXTRACTS = T.StructType(ACCESS_GRANTS.fields + struct_of(("batch_id", L), ("extracted_at", TS)).fields)
 
 # State tables that serving reads and the write jobs replace snapshot by snapshot.
-GOVERNANCE = _struct(("app_id", S), ("approved_status", S), ("persona", S),
+GOVERNANCE = struct_of(("app_id", S), ("approved_status", S), ("persona", S),
                      ("documentation_link", S), ("kpi_definitions_link", S),
                      ("work_instructions_link", S), ("last_updated", TS))
-FAVORITES = _struct(("user_email", S), ("app_id", S), ("added_at", TS))
-VISUALS = _struct(("user_email", S), ("iframe_code", S), ("grid_width", S), ("height_px", I),
+FAVORITES = struct_of(("user_email", S), ("app_id", S), ("added_at", TS))
+VISUALS = struct_of(("user_email", S), ("iframe_code", S), ("grid_width", S), ("height_px", I),
                   ("added_at", TS))
 
 # Request and configuration tables.
-REVIEW_EDITS = _struct(("edit_id", L), ("editor_email", S), ("app_id", S), ("approved_status", S),
+REVIEW_EDITS = struct_of(("edit_id", L), ("editor_email", S), ("app_id", S), ("approved_status", S),
                        ("persona", S), ("documentation_link", S), ("kpi_definitions_link", S),
                        ("work_instructions_link", S), ("submitted_at", TS))
-FAVORITE_TOGGLES = _struct(("seq", L), ("user_email", S), ("app_id", S), ("is_adding", B),
+FAVORITE_TOGGLES = struct_of(("seq", L), ("user_email", S), ("app_id", S), ("is_adding", B),
                            ("requested_at", TS))
-VISUAL_CHANGES = _struct(("seq", L), ("user_email", S), ("iframe_code", S), ("action", S),
+VISUAL_CHANGES = struct_of(("seq", L), ("user_email", S), ("iframe_code", S), ("action", S),
                          ("grid_width", S), ("height_px", I), ("requested_at", TS))
-STEWARD_LIST = _struct(("email", S), ("added_at", TS))
+STEWARD_LIST = struct_of(("email", S), ("added_at", TS))
 
 # Every input table by its stored name.
 TABLES: dict[str, T.StructType] = {
@@ -73,14 +73,24 @@ TABLES: dict[str, T.StructType] = {
     "steward_list": STEWARD_LIST,
 }
 
+# Bronze layouts: landed records with audit columns.
+_AUDIT = struct_of(("ingestion_timestamp", TS), ("source_system", S)).fields
+BRONZE_APPS = T.StructType([f for f in APP_EXTRACTS.fields if f.name != "landed_at"] + _AUDIT)
+BRONZE_WORKSPACES = T.StructType(BI_WORKSPACES.fields + _AUDIT)
+BRONZE_GRANTS = T.StructType(ACCESS_GRANTS.fields + _AUDIT)
+
+# Rows of the feed of pin and unpin requests that changed something.
+PIN_CHANGES = struct_of(("seq", L), ("user_email", S), ("app_id", S), ("pinned", B), ("audience", L),
+                        ("requested_at", TS))
+
 # Silver, gold and catalog layouts.
-SILVER_APPS = _struct(("app_id", S), ("platform", S), ("app_name", S), ("workspace_id", S),
+SILVER_APPS = struct_of(("app_id", S), ("platform", S), ("app_name", S), ("workspace_id", S),
                       ("app_owner_name", S), ("created_at", TS))
-SILVER_WORKSPACES = _struct(("workspace_id", S), ("platform", S), ("workspace_name", S),
+SILVER_WORKSPACES = struct_of(("workspace_id", S), ("platform", S), ("workspace_name", S),
                             ("workspace_type", S), ("department", S), ("environment", S))
-GOLD_MART = _struct(("app_id", S), ("platform", S), ("app_name", S), ("space_name", S),
+GOLD_MART = struct_of(("app_id", S), ("platform", S), ("app_name", S), ("space_name", S),
                     ("app_owner_name", S))
-CATALOG = _struct(("app_id", S), ("app_name", S), ("workspace_id", S), ("app_owner_name", S),
+CATALOG = struct_of(("app_id", S), ("app_name", S), ("workspace_id", S), ("app_owner_name", S),
                   ("created_at", TS), ("platform", S), ("space_name", S), ("workspace_type", S),
                   ("department", S), ("environment", S))
 

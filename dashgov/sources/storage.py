@@ -6,7 +6,8 @@ therefore *snapshot tables*: each write goes to a new version folder
 ``<table>/v=<version>-<token>`` and becomes visible only once the job's commit
 has written ``_SUCCESS`` into it. Readers always take the highest committed
 version, so they see either the previous or the new table, never a partial one.
-Uncommitted folders of a failed attempt are ignored and never reused.
+Uncommitted folders of a failed attempt are ignored and never reused. Two writers at once get different
+numbers, so both tables are kept and the one with the higher number is current.
 
 Append-only tables (bronze) get a folder of their own for each load. A parquet
 write moves its files into place one by one, so a stopped load may leave some of
@@ -17,10 +18,12 @@ the table.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -60,6 +63,19 @@ def current_version(spark: SparkSession, table_path: str) -> tuple[int, str] | N
     return v[-1] if v else None
 
 
+def _claim_next(spark: SparkSession, table_path: str, version: int) -> int:
+    """The first number from ``version`` on that no other writer has taken; creating its marker file takes it."""
+    while True:
+        fs, marker = _fs(spark, f"{table_path}/_claims/{version}")
+        try:
+            if fs.createNewFile(marker):
+                return version
+        except Py4JJavaError:  # some file systems fail instead when another writer creates it meanwhile
+            if not fs.exists(marker):
+                raise
+        version += 1
+
+
 def publish(df: DataFrame, table_path: str, version: int | None = None) -> int:
     """Write ``df`` as the next committed version of a snapshot table and return its number.
 
@@ -69,7 +85,7 @@ def publish(df: DataFrame, table_path: str, version: int | None = None) -> int:
     spark = df.sparkSession
     cur = current_version(spark, table_path)
     if version is None:
-        version = (cur[0] + 1) if cur else 1
+        version = _claim_next(spark, table_path, (cur[0] + 1) if cur else 1)
     elif any(v == version for v, _ in committed_versions(spark, table_path)):
         return version
     folder = f"{table_path}/v={version:012d}-{uuid.uuid4().hex[:12]}"
@@ -121,6 +137,17 @@ def landed_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(*[f"{path}/batches/{n}" for n in loads]) if loads else None
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all committed loads, with the columns of any of them."""
-    return spark.read.option("mergeSchema", True).parquet(*[f"{path}/rows/{n}" for n in committed_loads(spark, path)])
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all committed loads, with the columns of any of them; no rows of ``schema`` before the first load."""
+    loads = [f"{path}/rows/{n}" for n in committed_loads(spark, path)]
+    return spark.read.option("mergeSchema", True).parquet(*loads) if loads else spark.createDataFrame([], schema)
+
+
+def input_fingerprint(spark: SparkSession, *tables: DataFrame) -> str:
+    """A text that changes when files of the tables are added, removed or replaced."""
+    files = sorted(f for t in tables for f in t.inputFiles())
+    marks = []
+    for folder in sorted({f.rsplit("/", 1)[0] for f in files}):
+        fs, p = _fs(spark, folder)
+        marks += [str(fs.getContentSummary(p).getLength()), str(fs.getFileStatus(p).getModificationTime())]
+    return hashlib.sha256("\n".join(files + marks).encode()).hexdigest()[:16]

@@ -3,5 +3,5 @@
 Each job reads a landing folder as a file stream and keeps its progress in a
 checkpoint folder, so a restarted query resumes exactly where it stopped.
 Results are committed per micro-batch, either by the exactly-once file sink or
-as a snapshot version numbered by the batch id (a replayed batch is skipped).
+as changed rows under the batch id (a replayed batch is skipped).
 """

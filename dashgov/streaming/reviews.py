@@ -5,7 +5,7 @@ edit_id) order; an edit is applied when it differs from the record it
 replaces (the previous accepted edit, or the stored defaulted record). The
 record then carries the last accepted values and ``last_updated`` is the
 submission time of the last applied edit. Rejected edits go to a quarantine
-table. Each batch publishes the next governance snapshot under its batch id.
+table. Each batch writes only the records that it changes, under its batch id.
 """
 
 from __future__ import annotations
@@ -18,11 +18,17 @@ from dashgov.operators.catalog import REVIEW_FIELDS, review_defaults
 from dashgov.operators.governance import validate_edits
 from dashgov.schemas import GOVERNANCE, REVIEW_EDITS
 from dashgov.sources import storage
+from dashgov.sources.changes import ChangeTable
+
+
+def state_table(path: str) -> ChangeTable:
+    """The current review record of each app."""
+    return ChangeTable(path, ("app_id",), GOVERNANCE)
 
 
 def merge_edits(state: DataFrame, batch: DataFrame, stewards: DataFrame, current_apps: DataFrame) -> tuple[
         DataFrame, DataFrame]:
-    """Next governance state and the batch's rejected edits."""
+    """The review records that the batch changes, and its rejected edits."""
     v = validate_edits(batch, stewards, current_apps)
     acc = v.where("accepted").select("app_id", "edit_id", "submitted_at", *REVIEW_FIELDS)
     stored = review_defaults(state.select("app_id", *REVIEW_FIELDS)).select(
@@ -42,27 +48,23 @@ def merge_edits(state: DataFrame, batch: DataFrame, stewards: DataFrame, current
                                            .alias("_v"))
     changed = last.join(final_vals, "app_id").select(
         "app_id", *[F.col("_v." + c).alias(c) for c in REVIEW_FIELDS], F.col("_a.t").alias("last_updated"))
-    nxt = state.join(changed.select("app_id"), "app_id", "left_anti").select("app_id", *REVIEW_FIELDS,
-                                                                             "last_updated").unionByName(changed)
     rejected = v.where(~F.col("accepted")).select("edit_id", "editor_email", "app_id", "reasons", "submitted_at")
-    return nxt, rejected
+    return changed, rejected
 
 
 def start_review_stream(spark: SparkSession, landing: str, state_path: str, quarantine_path: str, checkpoint: str,
                         initial_governance: DataFrame, stewards: DataFrame, current_apps: DataFrame,
                         max_files_per_trigger: int | None = 1) -> StreamingQuery:
     """Run the edit stream (available-now) into the governance state table."""
-    if storage.current_version(spark, state_path) is None:
-        storage.publish(initial_governance.select(*GOVERNANCE.fieldNames()), state_path, version=0)
+    table = state_table(state_path)
+    if table.newest_version(spark) is None:
+        table.write(initial_governance, 0)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if any(v == version for v, _ in storage.committed_versions(spark, state_path)):
-            return
-        state = storage.read_snapshot(spark, state_path, GOVERNANCE)
-        nxt, rejected = merge_edits(state, batch, stewards, current_apps)
+        changed, rejected = merge_edits(table.read(spark, before=version), batch, stewards, current_apps)
         storage.publish(rejected, quarantine_path, version=version)
-        storage.publish(nxt, state_path, version=version)
+        table.write(changed, version)
 
     r = spark.readStream.schema(REVIEW_EDITS)
     if max_files_per_trigger:

@@ -2,37 +2,46 @@
 
 The merge state keeps each app's current raw record (with its ordering
 columns), so a late-landing older record loses against the stored newer one
-by the same rule as a full rebuild. Each merged batch is published as the
-snapshot version of its batch number; applying a batch already merged is a no-op.
+by the same rule as a full rebuild. A batch writes only the records that replace
+a stored one or are new; batches may come in any order, and a batch merged again changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dashgov import schemas
 from dashgov.operators.refine import APP_PAYLOAD, app_record_order, conform_apps
 from dashgov.operators.common import pick_first
 from dashgov.sources import storage
+from dashgov.sources.changes import ChangeTable
 
 STATE_COLUMNS = ["app_id", *APP_PAYLOAD, "extracted_at", "landed_at"]
 
 
-def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    recs = batch.where("app_id IS NOT NULL").select(*STATE_COLUMNS)
-    both = recs if state is None else state.select(*STATE_COLUMNS).unionByName(recs)
-    return pick_first(both, ["app_id"], app_record_order(), STATE_COLUMNS[1:], APP_PAYLOAD)
+def state_table(path: str) -> ChangeTable:
+    """The current raw record of each app, whatever the order in which batches were merged."""
+    fields = {f.name: f.dataType for f in schemas.APP_EXTRACTS.fields}
+    schema = schemas.struct_of(*[(c, fields[c]) for c in STATE_COLUMNS])
+    return ChangeTable(path, ("app_id",), schema, app_record_order, tuple(APP_PAYLOAD))
+
+
+def newer_records(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """The apps' best records of ``batch`` that are better than those in ``state``."""
+    own = pick_first(batch.where("app_id IS NOT NULL"), ["app_id"], app_record_order(), STATE_COLUMNS[1:], APP_PAYLOAD)
+    stored = state.select(*STATE_COLUMNS).join(own.select("app_id"), "app_id", "left_semi")
+    best = pick_first(stored.unionByName(own), ["app_id"], app_record_order(), STATE_COLUMNS[1:], APP_PAYLOAD)
+    return best.select(*STATE_COLUMNS).subtract(stored)
 
 
 def apply_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_number: int) -> bool:
-    """Merge one batch as version ``batch_number`` (>= 1); returns False when it was already merged."""
+    """Merge one batch under its number (>= 1); returns False when it was already merged."""
+    table = state_table(state_path)
     if any(v == batch_number for v, _ in storage.committed_versions(spark, state_path)):
         return False
-    cur = storage.current_version(spark, state_path)
-    state = spark.read.parquet(cur[1]) if cur else None
-    storage.publish(merge_batch(state, batch), state_path, version=batch_number)
+    table.write(newer_records(table.read(spark), batch), batch_number)
     return True
 
 
 def read_silver(spark: SparkSession, state_path: str) -> DataFrame:
-    cur = storage.current_version(spark, state_path)
-    return conform_apps(spark.read.parquet(cur[1]))
+    return conform_apps(state_table(state_path).read(spark))

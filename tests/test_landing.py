@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from dashgov import schemas
 from dashgov.functions import parse_iso_timestamp
 from dashgov.operators.history import stale_reviews
+from dashgov.operators.ordering import position_in_order
 from dashgov.operators.reports import naming_convention_violations
 from dashgov.plans import exports, jobs
 from dashgov.session import run_folder
 from dashgov.sources import storage
+from dashgov.sources.readers import provider_extract, union_providers
 
 
 def test_rows_of_a_stopped_load_are_landed_again(spark, data_dir):
@@ -25,14 +28,14 @@ def test_rows_of_a_stopped_load_are_landed_again(spark, data_dir):
         .parquet(f"{warehouse}/bronze_apps/rows/load-stopped")
     for _ in range(2):
         jobs.medallion_refresh(spark, root, warehouse)
-        assert storage.read_appended(spark, f"{warehouse}/bronze_apps").count() == landed.count()
+        assert storage.read_appended(spark, f"{warehouse}/bronze_apps", schemas.BRONZE_APPS).count() == landed.count()
 
 
 def test_a_new_column_widens_bronze(spark):
     path = run_folder(spark, "wider")
     storage.append(spark.createDataFrame([(1, "a")], "batch_id long, app_id string"), path, ["batch_id"])
     storage.append(spark.createDataFrame([(2, "b", "x")], "batch_id long, app_id string, tag string"), path, ["batch_id"])
-    assert {tuple(r) for r in storage.read_appended(spark, path).select("batch_id", "tag").collect()} == {(1, None), (2, "x")}
+    assert {tuple(r) for r in storage.read_appended(spark, path, schemas.BRONZE_APPS).select("batch_id", "tag").collect()} == {(1, None), (2, "x")}
     assert {r.batch_id for r in storage.landed_batches(spark, path).collect()} == {1, 2}
 
 
@@ -114,3 +117,56 @@ def test_review_rounds_resume_and_are_served(spark, data_dir):
     served = jobs.browse_catalog(spark, root, state_root=state).select("app_id", "last_updated")
     assert served.where(F.col("last_updated") == F.lit(schemas.DEFAULT_CLOCK).cast("timestamp_ntz")).count() > 0
     assert served.where("last_updated IS NOT NULL").exceptAll(saved).isEmpty()
+
+
+def copy_tables(spark, source, target, without_rows=()):
+    for name in schemas.TABLES:
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        (table.limit(0) if name in without_rows else table).write.parquet(f"{target}/{name}.parquet")
+
+
+def test_empty_landing_tables_give_empty_layers(spark, data_dir):
+    root = run_folder(spark, "empty-landing")
+    copy_tables(spark, f"{data_dir}/sf0.001", root, ["app_extracts", "bi_workspaces", "access_grants", "governance_records"])
+    empty = [jobs.bronze_ingest_apps, jobs.bronze_ingest_workspaces, jobs.bronze_ingest_directory, jobs.medallion_refresh,
+             jobs.build_catalog, jobs.browse_catalog, jobs.persona_suggestion, jobs.approval_prediction]
+    for job in empty:
+        assert job(spark, root).count() == 0, job.__name__
+
+
+def test_reports_count_extracts_that_land_later(spark, data_dir):
+    root = run_folder(spark, "later-extracts")
+    copy_tables(spark, f"{data_dir}/sf0.001", root)
+    before = jobs.governance_coverage(spark, root).agg(F.sum("apps")).first()[0]
+    row = spark.read.schema(schemas.APP_EXTRACTS).parquet(f"{root}/app_extracts.parquet").where("app_id IS NOT NULL").limit(1)
+    row.withColumn("app_id", F.lit("made-up-app")).write.mode("append").parquet(f"{root}/app_extracts.parquet")
+    assert jobs.governance_coverage(spark, root).agg(F.sum("apps")).first()[0] == before + 1
+    assert jobs.browse_catalog(spark, root, user_email=spark.read.parquet(f"{root}/steward_list.parquet").first().email) \
+        .where("app_id = 'made-up-app'").count() == 1
+
+
+def test_two_writers_at_once_lose_no_table(spark):
+    path = run_folder(spark, "two-writers")
+    with ThreadPoolExecutor(4) as pool:
+        versions = list(pool.map(lambda i: storage.publish(spark.range(i), path), range(1, 5)))
+    assert sorted(versions) == [1, 2, 3, 4]
+    assert sorted(spark.read.parquet(p).count() for _, p in storage.committed_versions(spark, path)) == [1, 2, 3, 4]
+
+
+def test_state_tables_are_created_when_absent(spark):
+    state = run_folder(spark, "no-state")
+    assert {(r.table_name, r.row_count) for r in jobs.init_state_tables(spark, state).collect()} == {
+        (name, 0) for name in jobs.STATE_TABLES}
+
+
+def test_exports_without_a_column_or_a_platform_are_stacked(spark):
+    full = spark.createDataFrame([("a", "Sales", "w", "Ann", "2025-01-01", "Qlik")], schemas.APP_ENTITY)
+    bare = spark.createDataFrame([("b", "Ops", 7)], "app_id string, app_name string, created_at int")
+    both = union_providers([provider_extract(full), provider_extract(bare, platform="Power BI")])
+    assert sorted(map(tuple, both.collect())) == [("a", "Sales", "w", "Ann", "2025-01-01", "Qlik"),
+                                                  ("b", "Ops", None, None, "7", "Power BI")]
+
+
+def test_positions_count_rows_without_a_group(spark):
+    rows = spark.createDataFrame([(None, 2), (None, 1), ("a", 5)], "g string, x int")
+    assert {tuple(r) for r in position_in_order(rows, ["x"], ["g"]).collect()} == {(None, 1, 1), (None, 2, 2), ("a", 5, 1)}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from dashgov import schemas
 from dashgov.operators import personal, refine
 from dashgov.session import run_folder
-from dashgov.sources import storage
-from dashgov.streaming import bronze, favorites, new_apps, reviews, silver_merge
+from dashgov.sources import changes, storage
+from dashgov.streaming import bronze, favorites, new_apps, pin_feed, reviews, silver_merge
 
 T0 = dt.datetime(2026, 3, 1, 8, 0, 0)
 
@@ -100,6 +101,44 @@ def test_favorite_stream_equals_batch_apply(spark):
     assert got == {("u@x.test", "p"): 1, ("u@x.test", "q"): 1, ("w@x.test", "s"): 1}
 
 
+def test_pin_feed_gives_only_real_changes(spark):
+    base = run_folder(spark, "test-pin-feed")
+    pins = spark.createDataFrame(PIN_ROWS, schemas.FAVORITES)
+    args = (f"{base}/landing", f"{base}/feed", f"{base}/ckpt", pins)
+    for part in (toggle_rows()[:4], toggle_rows()[4:]):
+        land(spark, part, schemas.FAVORITE_TOGGLES, f"{base}/landing")
+        for _ in range(2):
+            run(pin_feed.start_pin_feed(spark, *args))
+    got = [(r.seq, r.pinned, r.audience) for r in pin_feed.read_pin_feed(spark, f"{base}/feed").orderBy("seq").collect()]
+    # v has p pinned already at 4, and q is pinned already at 5; w never had r.
+    assert got == [(1, False, 1), (2, True, 2), (3, True, 1), (6, False, 1), (8, False, 0), (9, True, 1)]
+    written = {v: spark.read.parquet(p).count() for v, p in storage.committed_versions(spark, f"{base}/feed/pairs")}
+    assert written == {0: 3, 1: 2, 2: 2}
+
+
+def test_a_late_batch_of_silver_records_counts(spark):
+    state = f"{run_folder(spark, 'test-late-merge')}/state"
+    row = lambda app, day: (app, f"{app} {day}", "w", "o", None, "Qlik", None, day, ts(24 * day), ts(24 * day))
+    for number, rows in ((2, [row("a", 2), row("b", 2)]), (1, [row("a", 1), row("b", 3), row("c", 1)])):
+        silver_merge.apply_batch(spark, state, spark.createDataFrame(rows, schemas.APP_EXTRACTS), number)
+    assert {r.app_name for r in silver_merge.read_silver(spark, state).collect()} == {"a 2", "b 3", "c 1"}
+    late = [p for v, p in storage.committed_versions(spark, state) if v == 1]
+    assert spark.read.parquet(*late).count() == 2  # a's older record replaces nothing
+
+
+def test_versions_of_changes_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(changes, "MERGE_AFTER", 2)
+    table = changes.ChangeTable(f"{run_folder(spark, 'test-changes')}/t", ("k",), schemas.struct_of(("k", schemas.L), ("x", schemas.S)))
+    assert table.read(spark).count() == 0 and table.newest_version(spark) is None
+    for v in range(1, 7):
+        for _ in range(2):
+            table.write(spark.createDataFrame([(v % 3, str(v)), (None, str(v))], table.schema), v)
+    assert {tuple(r) for r in table.read(spark).collect()} == {(0, "6"), (1, "4"), (2, "5"), (None, "6")}
+    assert storage.committed_versions(spark, f"{table.path}-base") and table.newest_version(spark) == 6
+    with pytest.raises(ValueError):
+        table.write(table.read(spark), 0)
+
+
 def test_silver_merge_keeps_newer_records(spark):
     base = run_folder(spark, "test-silver-merge")
     b1 = app_rows_with_tags([(("a1", "New name", "w1", "Ann", "2025-01-01", "Qlik", 5, ts(48), ts(49)), None),
@@ -134,7 +173,7 @@ def test_new_apps_stream_moves_late_first_sightings(spark):
     land(spark, rows2, schemas.APP_EXTRACTS, args[0])
     land(spark, rows3, schemas.APP_EXTRACTS, args[0])
     run(new_apps.start_new_apps_stream(spark, *args))
-    got = {(r.batch_id, r.platform): r.new_apps for r in storage.read_snapshot(spark, args[1]).collect()}
+    got = {(r.batch_id, r.platform): r.new_apps for r in new_apps.read_new_app_counts(spark, args[1]).collect()}
     assert got == {(3, "Qlik"): 1, (1, "Qlik"): 1, (4, "Power BI"): 1}
 
 
@@ -160,7 +199,7 @@ def test_review_stream_applies_valid_changes_once(spark):
     land(spark, edits[3:], schemas.REVIEW_EDITS, args[0])
     run(reviews.start_review_stream(spark, *args))
     run(reviews.start_review_stream(spark, *args))
-    got = {r.app_id: tuple(r)[1:] for r in storage.read_snapshot(spark, args[1], schemas.GOVERNANCE).collect()}
+    got = {r.app_id: tuple(r)[1:] for r in reviews.state_table(args[1]).read(spark).collect()}
     assert got == {"a1": ("Yes", "Sales Rep", "", "", "", ts(1)),
                    "a2": ("Needs Review", "Data Analyst", "https://docs.x.test/a2", "", "", ts(6))}
     rejected = {r.edit_id for v, p in storage.committed_versions(spark, args[2])
