@@ -9,27 +9,30 @@ shard apart; between epochs each island's best solution migrates to the next.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dashgov.llm.tokens import chunks_of_texts, encoder, tokenizer_file
+from dashgov.llm.tokens import CACHED_WORDS, chunks_of_texts, encoder, tokenizer_file
 from dashgov.session import materialize
 
 SHARD_PIECES = 16_384
 ISLANDS, EPOCHS, POPULATION, GENERATIONS = 2, 2, 4, 6
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, with_ids: bool = False,
+                 cached_words: int = CACHED_WORDS) -> DataFrame:
     """Encode ``docs`` (``doc_id, text``) and cut those longer than ``capacity`` into pieces of that length.
 
     Of a cut document the first piece may be shorter. ``end_id`` follows each document; a null text is an
-    empty one. Returns ``doc_id, piece, start, length, ids_crc32``.
+    empty one. Returns ``doc_id, piece, start, length, ids_crc32``, and the ``ids`` themselves on request.
+    Each worker remembers up to twice ``cached_words`` words.
     """
     def cut(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        encode, end = encoder(vocabulary).encode, end_id.to_bytes(4, "little")
+        encode, end = encoder(vocabulary, cached_words).encode, end_id.to_bytes(4, "little")
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1)
             for a, b in chunks_of_texts(texts.to_pylist()):
@@ -38,14 +41,15 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -
                     ids += end
                     n = len(ids) // 4
                     starts = [0, *range(n % capacity or capacity, n, capacity), n]
-                    rows += [(doc, k, i, j - i, zlib.crc32(ids[4 * i:4 * j]))
+                    rows += [(doc, k, i, j - i, zlib.crc32(ids[4 * i:4 * j]), *([array("i", ids[4 * i:4 * j])] * with_ids))
                              for k, (i, j) in enumerate(zip(starts, starts[1:], strict=False))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *([pa.list_(pa.int32())] * with_ids))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] * with_ids)])
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def best_fit(sizes, items, place, room: list[int], capacity: int) -> None:
@@ -131,26 +135,29 @@ def evolve(sizes, elites: list, capacity: int, seed: int):
     return population[0]
 
 
-_STATE = "shard long, island int, guest int, doc_id long, piece int, length long, bin long"
+_STATE = "shard long, island int, guest int, _row long, length long, bin long"
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a sequence and a place there: ``pieces`` with ``sequence_id`` and ``offset``.
 
-    ``pieces`` has ``doc_id, piece, length`` (each pair of the first two once, lengths from 1 to
-    ``capacity``) and is read several times. An empty table gives an empty one.
+    ``pieces`` has ``length``, from 1 to ``capacity``; its other columns are kept. Every row is packed, also one
+    whose ids are null or repeated. An empty table gives an empty one.
     """
+    columns = pieces.columns
+    # The rows are written with numbers of their own, by which they get their places.
+    pieces, _ = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     alone = pieces.where(F.col("length") == capacity).withColumns({
         "sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     loose = pieces.where(F.col("length") < capacity)
     shards = max(1, -(-loose.count() // SHARD_PIECES))
-    state = loose.select(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard"),
+    state = loose.select(F.pmod(F.xxhash64("_row"), F.lit(shards)).alias("shard"),
                          F.explode(F.array(*[F.lit(i) for i in range(ISLANDS)])).alias("island"),
-                         F.lit(0).alias("guest"), "doc_id", "piece", "length", F.lit(-1).cast("long").alias("bin"))
+                         F.lit(0).alias("guest"), "_row", "length", F.lit(-1).cast("long").alias("bin"))
 
     def solutions(rows):
         """The shard's sizes and the solutions that ``rows`` hold, in one order of pieces."""
-        rows = rows.sort_values(["guest", "island", "doc_id", "piece"])
+        rows = rows.sort_values(["guest", "island", "_row"])
         n = len(rows) // len(rows[["guest", "island"]].drop_duplicates())
         found = [rows["bin"].to_numpy()[i:i + n] for i in range(0, len(rows), n)]
         return rows.iloc[:n].copy(), [f for f in found if f[0] >= 0]
@@ -163,24 +170,28 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     def settle(rows):
         own, elites = solutions(rows)
         sizes = own["length"].to_numpy()
-        own = own.assign(bin=max(elites, key=lambda p: fitness(sizes, p))).sort_values(["bin", "doc_id", "piece"])
+        own = own.assign(bin=max(elites, key=lambda p: fitness(sizes, p))).sort_values(["bin", "_row"])
         own["offset"] = own.groupby("bin")["length"].cumsum() - own["length"]
         own["sequence_id"] = own["shard"] * 2 ** 32 + own["bin"]
-        return own[["doc_id", "piece", "sequence_id", "offset"]]
+        return own[["_row", "sequence_id", "offset"]]
 
     for i in range(EPOCHS):
         if i:
             guests = state.withColumns({"island": (F.col("island") + 1) % ISLANDS, "guest": F.lit(1)})
             state = state.unionByName(guests)
         state, _ = materialize(state.groupBy("shard", "island").applyInPandas(epoch, _STATE), "packing")
-    placed = state.groupBy("shard").applyInPandas(settle, "doc_id long, piece int, sequence_id long, offset long")
-    return loose.join(placed, ["doc_id", "piece"]).select(*alone.columns).unionByName(alone)
+    placed = state.groupBy("shard").applyInPandas(settle, "_row long, sequence_id long, offset long")
+    return loose.join(placed, "_row").unionByName(alone).select(*columns, "sequence_id", "offset")
 
 
-def packed_sequences(docs: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Pack whole documents into sequences of at most ``capacity`` tokens: a row per piece of a document."""
-    pieces, _ = materialize(token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 2, capacity), "token-pieces")
-    return pack_pieces(pieces, capacity)
+def packed_sequences(docs: DataFrame, capacity: int = 1024, with_ids: bool = False,
+                     cached_words: int = CACHED_WORDS) -> DataFrame:
+    """Pack whole documents into sequences of at most ``capacity`` tokens: a row per piece of a document.
+
+    With ``ids``, a sequence is its pieces' ids in the order of ``offset``. Null texts are empty documents, which
+    have their end id only; repeated and null ``doc_id`` are packed like others.
+    """
+    return pack_pieces(token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 2, capacity, with_ids, cached_words), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

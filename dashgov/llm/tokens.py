@@ -12,7 +12,7 @@ from array import array
 from functools import cache
 from unicodedata import is_normalized
 
-# Words that one Python worker remembers at most: two generations of this many, about 200 bytes each.
+# Words that one Python worker remembers by default: at most two generations of this many, about 200 bytes each.
 CACHED_WORDS = 600_000
 
 # A space always begins a new piece when a non-blank follows; other white space may not.
@@ -31,7 +31,8 @@ class WordEncoder:
     Strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
+        self._most = cached_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
@@ -58,7 +59,7 @@ class WordEncoder:
 
     def _lookup(self, words: set[str]) -> dict[str, bytes]:
         """The ids of each of ``words``, from memory where possible."""
-        if len(self._young) > CACHED_WORDS:
+        if len(self._young) > self._most:
             self._old, self._young = self._young, {}
         young, old, found = self._young, self._old, {}
         stems: dict[str, str] = {}
@@ -98,9 +99,9 @@ class WordEncoder:
 
 
 @cache
-def encoder(path: str) -> WordEncoder:
-    """The encoder of a vocabulary file; one per Python worker."""
-    return WordEncoder(path)
+def encoder(path: str, cached_words: int = CACHED_WORDS) -> WordEncoder:
+    """The encoder of a vocabulary file; one per Python worker, which keeps it for later tasks."""
+    return WordEncoder(path, cached_words)
 
 
 def chunks_of_texts(texts: list[str | None], most: int = 2_000_000):
