@@ -59,7 +59,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other columns are ignored.
     A hit counts when, in the window of up to ``SPAN + 2 * MARGIN`` words around it, at least
     ``min_share`` of the words are equal and the window holds ``min_words`` words (or the whole item, if
-    that is shorter). Returns ``doc_id, item_id, first_hit`` (the first word under the earliest such
+    that is shorter). It also counts when ``min_words`` words in a row are equal (at most ``SPAN + MARGIN``
+    can be asked for), whatever surrounds them: so a copy from inside a longer item is found. Returns ``doc_id, item_id, first_hit`` (the first word under the earliest such
     seed, from 0), ``hits`` and ``best_share``.
 
     Null and empty texts, and items of under ``SPAN`` words, match nothing. Repeated documents or items
@@ -78,7 +79,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_share: float =
     hits = hits.select(F.col("id").alias("doc_id"), "item_id", "item_size", "pos", F.filter(pairs, F.isnotnull).alias("pairs"))
     hits = hits.withColumns({"compared": F.size("pairs"), "equal": F.aggregate("pairs", F.lit(0), lambda n, x: n + x)})
     share = F.col("equal") / F.col("compared")
-    return hits.where((share >= min_share) & (F.col("compared") >= F.least(F.lit(min_words), "item_size"))) \
+    # One digit for each pair of words: 1 where they are equal.
+    copied = F.array_join(F.transform("pairs", lambda x: x.cast("string")), "").contains("1" * min_words)
+    alike = (share >= min_share) & (F.col("compared") >= F.least(F.lit(min_words), "item_size"))
+    return hits.where(alike | copied) \
         .groupBy("doc_id", "item_id").agg(F.min("pos").cast("long").alias("first_hit"),
                                           F.count(F.lit(1)).alias("hits"), F.max(share).alias("best_share"))
 

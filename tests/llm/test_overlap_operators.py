@@ -81,6 +81,28 @@ def test_passages_with_substitutions_are_found(spark):
     assert benchmark_overlaps(table, bench.limit(0)).count() == 0
 
 
+def test_copied_runs_inside_a_benchmark_item_are_found(spark):
+    r = random.Random(11)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(6))
+    items = [[word() for _ in range(40)] for _ in range(6)]
+    docs = []
+    for i in range(160):
+        item, size = items[i % 6], 8 + i % 13
+        at = r.randint(0, 40 - size)
+        docs.append((i, [word() for _ in range(r.randint(0, 30))] + item[at:at + size] + [word() for _ in range(r.randint(0, 30))]))
+
+    def longest(a, b):
+        return max(next((k for k in range(len(a)) if a[x:x + k + 1] != b[y:y + k + 1] or x + k >= len(a)), len(a))
+                   for x in range(len(a)) for y in range(len(b)) if a[x] == b[y])
+
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(x.doc_id, x.item_id) for x in benchmark_overlaps(table, bench).collect()}
+    runs = {i: longest(w, items[i % 6]) for i, w in docs}
+    assert {(i, i % 6) for i, n in runs.items() if n >= 13} <= found
+    assert all(runs[i] >= 10 and item == i % 6 for i, item in found)
+
+
 def test_suffix_array_equals_sorting():
     import numpy as np
     r = random.Random(3)
