@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dashgov.llm.words import is_small
+from dashgov.session import materialize
+
 # The share of pages from which on a line is boilerplate in the tables below. Short sentences of ordinary prose
 # ("And.") reach half of it; a footer of one of the many sites in a source is on few of the source's pages.
 TABLE_SHARE = 0.01
@@ -62,9 +65,11 @@ def drop_boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "
     All rows and columns stay, repeated rows too; a page of boilerplate only keeps an empty text, and a
     null text stays null. ``removed`` names an added column with the number of lines taken out.
     """
-    lines = boilerplate_lines(pages, site, text, max_share, min_pages)
+    lines, _ = materialize(boilerplate_lines(pages, site, text, max_share, min_pages), "boilerplate-lines")
     # A site has at most (mean lines a page / max_share) such lines, however many pages it has.
     by_site = lines.groupBy("site").agg(F.collect_set("line_key").alias("keys"))
+    if is_small(lines):  # then the pages stay where they are
+        by_site = F.broadcast(by_site)
     # The page travels as one struct, so that none of its columns can clash with those added here.
     whole = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"))
     joined = whole.join(by_site, F.col(f"page.`{site}`").eqNullSafe(F.col("site")), "left")
