@@ -98,4 +98,5 @@ def pages_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """
     pages = spark.read.parquet(f"{root}/pages.parquet").select(
         "page_id", "url", url_host(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
+    pages, _ = materialize(pages, "page-lines")  # the HTML is read once, its lines twice
     return drop_boilerplate_lines(pages, site="host", max_share=TABLE_SHARE, removed="n_removed_lines")
