@@ -71,6 +71,41 @@ def duplicate_app_names(apps: DataFrame) -> DataFrame:
     return g.where(F.col("apps") >= 2)
 
 
+def names_in_use(apps: DataFrame) -> DataFrame:
+    """Normalised names of current apps and how many apps have each."""
+    return apps.select(name_key("app_name").alias("name_key")).where("name_key IS NOT NULL").groupBy("name_key") \
+        .agg(F.count(F.lit(1)).alias("apps"))
+
+
+def derived_dashboards(names: DataFrame) -> DataFrame:
+    """Pairs of names where one holds the other as whole words, with the number of apps of each.
+
+    ``names`` comes from ``names_in_use``. Each name offers the parts of it that begin and end between words, and
+    these are looked up among the names by hash, so only pairs that belong to the result meet. A name of n words
+    offers about n * n / 2 parts.
+    """
+    # One "a" for each letter or digit of any script; other characters stay.
+    shape, size = F.regexp_replace("name_key", r"[\p{L}\p{Nd}]", "a"), F.length("name_key")
+    places = F.sequence(F.lit(1), size)
+    starts = F.filter(places, lambda i: (F.substr("shape", i, F.lit(1)) != " ") & (
+        (i == 1) | (F.substr("shape", i - 1, F.lit(1)) != "a")))
+    ends = F.filter(places, lambda i: (F.substr("shape", i, F.lit(1)) != " ") & (
+        (i == size) | (F.substr("shape", i + 1, F.lit(1)) != "a")))
+    spans = F.flatten(F.transform("starts", lambda i: F.transform(
+        F.filter("ends", lambda j: (j >= i) & (j - i + 1 < size)), lambda j: F.struct(i.alias("start"), (j - i + 1).alias("size")))))
+    parts = names.withColumn("shape", shape).withColumns({"starts": starts, "ends": ends}) \
+        .select("name_key", F.inline(spans)) \
+        .select(F.xxhash64("name_key").alias("derived"), "start", "size",
+                F.xxhash64(F.substr("name_key", F.col("start"), F.col("size"))).alias("base"))
+    bases = names.select(F.xxhash64("name_key").alias("base"), F.col("name_key").alias("base_key"), F.col("apps").alias("base_apps"))
+    whole = names.select(F.xxhash64("name_key").alias("derived"), F.col("name_key").alias("derived_key"),
+                         F.col("apps").alias("derived_apps"))
+    # The texts are compared, so equal hashes of different names do no harm.
+    return parts.join(bases, "base").join(whole, "derived") \
+        .where(F.substr("derived_key", F.col("start"), F.col("size")) == F.col("base_key")) \
+        .select("base_key", "derived_key", "base_apps", "derived_apps").distinct()
+
+
 def workspace_environment_mix(workspaces: DataFrame, apps: DataFrame) -> DataFrame:
     """Current workspaces and their apps per platform and environment tag (case kept)."""
     ws = workspaces.groupBy("platform", "environment").agg(F.count(F.lit(1)).alias("workspaces"))

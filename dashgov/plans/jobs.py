@@ -545,6 +545,12 @@ def duplicate_app_names(spark: SparkSession, root: str) -> DataFrame:
     return reports.duplicate_app_names(_silver_apps(spark, root))
 
 
+def derived_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    """Names that hold another dashboard's whole name and more: drafts, versions and copies."""
+    names, _ = materialize(reports.names_in_use(_silver_apps(spark, root)), "app-names")
+    return reports.derived_dashboards(names)
+
+
 def app_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history of each app."""
     return history.app_history_scd2(_t(spark, root, "app_extracts"))

@@ -374,6 +374,14 @@ QUERIES: dict[str, str] = {
         SELECT name_key, count(*) AS apps, count(DISTINCT workspace_id) AS workspaces,
                list_sort(list_distinct(list(platform) FILTER (WHERE platform IS NOT NULL))) AS platforms
         FROM k WHERE name_key IS NOT NULL AND name_key <> '' GROUP BY name_key HAVING count(*) >= 2""",
+    "derived_dashboards": f"""WITH {SILVER_APPS},
+        k AS (SELECT regexp_replace({strip('lower(app_name)')}, '{WS}+', ' ', 'g') AS name_key, count(*) AS apps
+              FROM silver_apps GROUP BY 1 HAVING name_key <> ''),
+        pairs AS MATERIALIZED (
+          SELECT b.name_key AS base_key, d.name_key AS derived_key, b.apps AS base_apps, d.apps AS derived_apps
+          FROM k b JOIN k d ON b.name_key <> d.name_key AND contains(d.name_key, b.name_key))
+        SELECT * FROM pairs
+        WHERE regexp_matches(derived_key, '(^|[^\\p{{L}}\\p{{Nd}}])' || regexp_escape(base_key) || '($|[^\\p{{L}}\\p{{Nd}}])')""",
     "workspace_environment_mix": f"""WITH {SILVER_APPS}, {SILVER_WS},
         w AS (SELECT platform, environment, count(*) AS workspaces FROM silver_ws GROUP BY 1, 2),
         a AS (SELECT w.platform, w.environment, count(*) AS apps FROM silver_apps a

@@ -107,6 +107,38 @@ def test_exports_with_different_fields_share_a_named_table(spark):
     assert {r["size"] for r in spark.table(table).collect()} == {None, "7"}
 
 
+def test_entity_exports_land_each_file_once(spark):
+    """The records are made up for the test."""
+    base = run_folder(spark, "entity-exports")
+    table, landed = f"bronze_{base.rsplit('-', 1)[1]}", f"{base}/landed"
+
+    def write(name, text):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")
+        out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    write("lines/users [1].json", '{"user_id": "1", "email": "007", "batch_id": 3}\n{"user_id": "1", "email": "007", "batch_id": 3}\n')
+    write("arrays/a.json", '[{"user_id": "2", "email": {"address": "x@y"}},\n {"user_id": "3", "email": "{\\"address\\": 1}", "team": {"id": 1}}]')
+    exports.create_bronze(spark, table, f"{base}/bronze", exports.ENTITIES["users"])
+
+    def rows():
+        return sorted(map(tuple, exports.read_entities(spark, {"users": table}).select("user_id", "email", "batch_id").collect()))
+
+    assert [exports.land_entity(spark, f"{base}/lines", table, landed, "users") for _ in range(2)] == [1, 0]
+    assert [exports.land_entity(spark, f"{base}/arrays", table, landed, "users", multi_line=True) for _ in range(2)] == [1, 0]
+    first = [("1", "007", 3), ("1", "007", 3), ("2", "x@y", None), ("3", '{"address": 1}', None)]
+    assert rows() == first
+    assert {r["team"] for r in spark.table(table).collect()} == {None, '{"id": 1}'}
+    # A load that stopped after its files were listed is completed by the next call.
+    write("lines/b.json", '{"user_id": "4", "team": "x"}')
+    listed = [(f, False) for f in exports._files(spark, f"{base}/lines") if f.endswith("b.json")]
+    storage.publish(spark.createDataFrame(listed, "file string, multi_line boolean"), landed)
+    write("lines/c.json", '{"user_id": "5"}')
+    exports.land_entity(spark, f"{base}/lines", table, landed, "users")
+    assert rows() == [*first, ("4", None, None), ("5", None, None)]
+
+
 def test_review_rounds_resume_and_are_served(spark, data_dir):
     root, state = f"{data_dir}/sf0.001", run_folder(spark, "rounds")
     first = sorted(map(tuple, jobs.review_rounds(spark, root, state).collect()))
