@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -27,6 +28,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Local file systems look for a file and create it in two steps, so threads of one process take turns.
+_CLAIMING = threading.Lock()
 _VERSION = re.compile(r"^v=(\d+)-([0-9a-f]+)$")
 
 
@@ -68,7 +71,9 @@ def _claim_next(spark: SparkSession, table_path: str, version: int) -> int:
     while True:
         fs, marker = _fs(spark, f"{table_path}/_claims/{version}")
         try:
-            if fs.createNewFile(marker):
+            with _CLAIMING:
+                created = fs.createNewFile(marker)
+            if created:
                 return version
         except Py4JJavaError:  # some file systems fail instead when another writer creates it meanwhile
             if not fs.exists(marker):
