@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from dashgov.operators import graph
 from dashgov.operators.graph import connected_components, identity_resolution
 from dashgov.plans import jobs, reference_sql
+from dashgov.session import materialize
 from tests.compare import duck
 
 
@@ -92,6 +94,22 @@ def test_components_on_a_long_chain(spark):
     assert got == components_by_key(nodes, links)
 
 
+def test_rounds_shrink_on_a_long_chain(spark, monkeypatch):
+    # All rounds together write few rows for each link, however long the chains are.
+    written = []
+
+    def counting(df, name):
+        table, folder = materialize(df, name)
+        written.append(table.count())
+        return table, folder
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    links = spark.range(2000).selectExpr("id AS node", "explode(array(id, id + 1)) AS key")
+    got = connected_components(links, links.select("node"))
+    assert got.where("component = 0").count() == 2000
+    assert sum(written) <= 4 * links.count()
+
+
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 def test_sprawl_clusters_match_union_find(spark, data_dir, table_set):
     path = f"{data_dir}/{table_set}"
