@@ -84,7 +84,7 @@ def _entity_records(spark: SparkSession, files: list[str], multi_line: bool, sch
     types = {f.name: f.dataType for f in schema.fields[:-2]}
     wanted = list(dict.fromkeys([*types, *names]))
     raw = T.StructType([T.StructField(n, T.VariantType() if n in OBJECT_FIELDS else T.StringType()) for n in wanted])
-    rows = spark.read.option("multiLine", multi_line).schema(raw).json(files)
+    rows = json_scan(spark, files, multi_line, raw)
 
     def value(name: str):
         c = F.col(f"`{name}`")

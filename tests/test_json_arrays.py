@@ -1,0 +1,28 @@
+"""Files that hold one JSON array are read in one pass."""
+
+from __future__ import annotations
+
+import json
+
+from dashgov.sources.readers import json_scan
+
+
+def _bytes_read(spark) -> int:
+    return sum(s.getBytesRead() for s in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_an_array_is_not_read_again_for_its_records(spark, tmp_path):
+    # Made-up records.
+    text = json.dumps([{"app_id": f"a{i}", "n": i, "tags": ["x", None]} for i in range(20_000)])
+    (tmp_path / "export.json").write_text(text)
+    rows, before = json_scan(spark, str(tmp_path), multi_line=True), _bytes_read(spark)
+    assert rows.selectExpr("count(DISTINCT app_id)", "sum(int(n))", "sum(size(tags))").first()[:] == (20_000, 199_990_000, 40_000)
+    assert _bytes_read(spark) - before < 5 * len(text)
+
+
+def test_a_file_that_is_no_json_keeps_its_text(spark, tmp_path):
+    # Broken on purpose.
+    (tmp_path / "good.json").write_text('[{"app_id": "a"}]')
+    (tmp_path / "bad.json").write_text('[{"app_id": ')
+    rows = json_scan(spark, str(tmp_path), multi_line=True)
+    assert {(r.app_id, r._corrupt_record) for r in rows.collect()} == {("a", None), (None, '[{"app_id": ')}
