@@ -73,7 +73,8 @@ def grant_changes(listings: DataFrame, d1: int, d2: int) -> DataFrame:
     in_force = rows.groupBy("platform").agg(F.max(F.when(F.col("batch_id") <= d1, F.col("batch_id"))).alias("_old"),
                                             F.max("batch_id").alias("_new"))
     grant = [*WS_KEY, "user_id", "role"]
-    g = rows.select(*grant, "batch_id").join(in_force, "platform") \
+    # One row for each platform: sent to every task, so that a platform's grants stay spread out.
+    g = rows.select(*grant, "batch_id").join(F.broadcast(in_force), "platform") \
         .where((F.col("batch_id") == F.col("_old")) | (F.col("batch_id") == F.col("_new"))) \
         .groupBy(*grant).agg(F.bool_or(F.coalesce(F.col("batch_id") == F.col("_old"), F.lit(False))).alias("_before"),
                              F.bool_or(F.col("batch_id") == F.col("_new")).alias("_after"))
