@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dashgov.schemas import PERSONAS
+from dashgov.session import materialize
 
 CATEGORICAL = ["department", "platform", "environment", "workspace_type"]
 TARGET_PERSONAS = [p for p in PERSONAS if p != "Unassigned"]
@@ -47,6 +48,12 @@ def persona_training_set(catalog: DataFrame, governance: DataFrame) -> DataFrame
     return _features(catalog.join(labelled, "app_id"))
 
 
+def _saved_training_set(catalog: DataFrame, governance: DataFrame) -> DataFrame:
+    """The categories and personas of labelled apps, written once: fitting a model reads them several times."""
+    data = persona_training_set(catalog, governance)
+    return materialize(data.select(*CATEGORICAL, "persona", held_out(F.col("app_id")).alias("held_out")), "persona-labels")[0]
+
+
 def fit_persona_model(train: DataFrame):
     label = StringIndexer(inputCol="persona", outputCol="label")
     nb = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial")
@@ -55,8 +62,8 @@ def fit_persona_model(train: DataFrame):
 
 def persona_model_report(catalog: DataFrame, governance: DataFrame) -> DataFrame:
     """Held-out accuracy of the persona model and of always predicting the most frequent label."""
-    data = persona_training_set(catalog, governance)
-    train, test = data.where(~held_out(F.col("app_id"))), data.where(held_out(F.col("app_id")))
+    data = _saved_training_set(catalog, governance)
+    train, test = data.where("NOT held_out"), data.where("held_out")
     if train.isEmpty():
         nothing = F.lit(None).cast("double")
         return test.agg(nothing.alias("accuracy"), nothing.alias("baseline"), F.count(F.lit(1)).alias("held_out_apps"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from dashgov.operators import ml
 from dashgov.plans import jobs
 from dashgov.schemas import PERSONAS
 
@@ -37,3 +38,11 @@ def test_approval_prediction_scores_every_pending_app(spark, data_dir):
         F.col("approved_status").isNull() | (F.col("approved_status") == "Pending"))
     assert out.count() == pending.count() == out.select("app_id").distinct().count()
     assert out.where((F.col("approval_probability") < 0) | (F.col("approval_probability") > 1)).count() == 0
+
+
+def test_models_are_fitted_from_saved_rows(spark, data_dir, monkeypatch):
+    # Fitting reads its rows several times, so they are not joined anew each time.
+    read, fit = [], ml.fit_persona_model
+    monkeypatch.setattr(ml, "fit_persona_model", lambda train: (read.extend(train.inputFiles()), fit(train))[1])
+    jobs.persona_model_report(spark, f"{data_dir}/sf0.001")
+    assert read and not [f for f in read if "governance_records" in f]
