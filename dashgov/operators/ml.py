@@ -81,7 +81,7 @@ def persona_model_report(catalog: DataFrame, governance: DataFrame) -> DataFrame
 
 def persona_suggestion(catalog: DataFrame, governance: DataFrame) -> DataFrame:
     """A suggested persona with confidence for every catalog app lacking one; none before any persona was assigned."""
-    train = persona_training_set(catalog, governance).where(~held_out(F.col("app_id")))
+    train = _saved_training_set(catalog, governance).where("NOT held_out")
     if train.isEmpty():
         return catalog.limit(0).select("app_id", F.lit("").alias("suggested_persona"), F.lit(0.0).alias("confidence"))
     model = fit_persona_model(train)
