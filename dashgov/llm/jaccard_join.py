@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from dashgov.llm.shingles import mix, shingles
 from dashgov.llm.words import broadcast_if_small
 from dashgov.operators.graph import connected_components
+from dashgov.operators.membership import possibly_among, without_keys
 from dashgov.session import materialize
 
 # The largest size in a band over the smallest.
@@ -176,8 +177,8 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     # Similar documents share most of their blocks: of those with the same members, one is enough.
     shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")) \
         .where(F.col("n") > 1)
-    one_each = shared.groupBy("n", "members").agg(F.min("mark").alias("mark")).select("mark")
-    groups, _ = materialize(marks.join(one_each, "mark"), "shared-blocks")
+    one_each, _ = materialize(shared.groupBy("n", "members").agg(F.min("mark").alias("mark")).select("mark"), "chosen-blocks")
+    groups, _ = materialize(possibly_among(marks, one_each, ["mark"]).join(one_each, "mark"), "shared-blocks")
     wanted, _ = materialize(groups.select(F.col("node").alias("doc_id")).distinct(), "candidates")
     sets, _ = materialize(_shingle_sets(docs.join(broadcast_if_small(wanted, 2_000_000), "doc_id", "left_semi"), words),
                           "shingle-sets")
@@ -255,8 +256,10 @@ def _tiled_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One document of each component, that with the smallest id, with all its columns."""
-    extra = similar_components(docs, words, percent).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    extra, _ = materialize(similar_components(docs, words, percent).where(F.col("doc_id") != F.col("component_id"))
+                           .select("doc_id"), "near-copies")
+    return without_keys(docs.withColumn("_id", F.col("doc_id").cast("long")), extra.withColumnRenamed("doc_id", "_id"), ["_id"]) \
+        .select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
