@@ -11,11 +11,13 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dashgov import schemas
 from dashgov.operators import refine
-from dashgov.operators.common import desc_nulls_last, pick_first
-from dashgov.session import materialize, run_folder
+from dashgov.operators.common import better_rows, desc_nulls_last
+from dashgov.operators.membership import possibly_among
+from dashgov.session import run_folder
 from dashgov.sources import storage
 from dashgov.sources.changes import ChangeTable
 from dashgov.sources.readers import read_table
@@ -43,11 +45,7 @@ def catalog_table(folder: str) -> ChangeTable:
 
 
 def _newer_workspaces(stored: DataFrame, records: DataFrame) -> DataFrame:
-    columns = [*WORKSPACE_KEY, *WORKSPACE_PAYLOAD, "extracted_at"]
-    own = pick_first(records, WORKSPACE_KEY, _workspace_order(), columns[2:], WORKSPACE_PAYLOAD)
-    stored = stored.select(*columns).join(own.select(*WORKSPACE_KEY), list(WORKSPACE_KEY), "left_semi")
-    return pick_first(stored.unionByName(own), WORKSPACE_KEY, _workspace_order(), columns[2:], WORKSPACE_PAYLOAD) \
-        .subtract(stored)
+    return better_rows(stored, records, WORKSPACE_KEY, _workspace_order(), [*WORKSPACE_PAYLOAD, "extracted_at"], WORKSPACE_PAYLOAD)
 
 
 def refresh_catalog(spark: SparkSession, folder: str, app_records: DataFrame, workspace_records: DataFrame,
@@ -58,24 +56,21 @@ def refresh_catalog(spark: SparkSession, folder: str, app_records: DataFrame, wo
     can be repeated under its version.
     """
     apps, spaces, catalog = silver_merge.state_table(f"{folder}/apps"), workspace_table(folder), catalog_table(folder)
-    apps.write(silver_merge.newer_records(apps.read(spark, version), app_records), version)
-    spaces.write(_newer_workspaces(spaces.read(spark, version), workspace_records), version)
-
-    def written(table: ChangeTable) -> DataFrame:
-        own = [path for v, path in storage.committed_versions(spark, table.path) if v == version]
-        return spark.read.schema(table.schema).parquet(*own)
-
-    current = apps.read(spark)
-    moved = written(spaces).select(*WORKSPACE_KEY)
-    touched = written(apps).select("app_id").unionByName(
-        current.join(moved, list(WORKSPACE_KEY), "left_semi").select("app_id")).distinct()
-    records = current.join(touched, "app_id", "left_semi")
-    rows = refine.build_catalog(refine.conform_apps(records), refine.silver_workspaces(spaces.read(spark)))
-    before = catalog.read(spark, version).select("app_id", F.struct(*schemas.CATALOG.names).alias("_before"))
-    changed, _ = materialize(rows.join(before, "app_id", "left").where(
-        F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*schemas.CATALOG.names))), "catalog-changes")
-    catalog.write(changed, version)
-    return changed
+    apps.write(silver_merge.newer_records(apps.read(spark, version, among=app_records), app_records), version)
+    spaces.write(_newer_workspaces(spaces.read(spark, version, among=workspace_records), workspace_records), version)
+    arrived, current = spaces.written(spark, version), [*WORKSPACE_KEY, *WORKSPACE_PAYLOAD]
+    moved = arrived.select(*current).subtract(spaces.read(spark, version, among=arrived).select(*current))
+    # An app's own columns are those of its new record, or else those that the catalog has.
+    own = refine.conform_apps(apps.written(spark, version)).select("app_id", F.struct(*OWN_COLUMNS).alias("_own"))
+    touched = own.select("app_id").unionByName(
+        possibly_among(catalog.rows(spark, version), moved, WORKSPACE_KEY).select("app_id"))
+    before = catalog.read(spark, version, among=touched).select("app_id", F.struct(*schemas.CATALOG.names).alias("_before"))
+    records = before.join(own, "app_id", "full").select("app_id", "_before", F.coalesce(
+        "_own", F.struct(*[F.col(f"_before.{c}").alias(c) for c in OWN_COLUMNS])).alias("_own")).select("app_id", "_before", "_own.*")
+    rows = refine.build_catalog(records, refine.silver_workspaces(spaces.read(spark)), more=["_before"])
+    catalog.write(rows.where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*schemas.CATALOG.names))),
+                  version, more=["_before"])
+    return catalog.written(spark, version, more=[T.StructField("_before", schemas.CATALOG)])
 
 
 def catalog_refresh_runs(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dashgov import schemas
 from dashgov.operators.refine import APP_PAYLOAD, app_record_order, conform_apps
-from dashgov.operators.common import pick_first
+from dashgov.operators.common import better_rows
 from dashgov.sources import storage
 from dashgov.sources.changes import ChangeTable
 
@@ -28,10 +28,7 @@ def state_table(path: str) -> ChangeTable:
 
 def newer_records(state: DataFrame, batch: DataFrame) -> DataFrame:
     """The apps' best records of ``batch`` that are better than those in ``state``."""
-    own = pick_first(batch.where("app_id IS NOT NULL"), ["app_id"], app_record_order(), STATE_COLUMNS[1:], APP_PAYLOAD)
-    stored = state.select(*STATE_COLUMNS).join(own.select("app_id"), "app_id", "left_semi")
-    best = pick_first(stored.unionByName(own), ["app_id"], app_record_order(), STATE_COLUMNS[1:], APP_PAYLOAD)
-    return best.select(*STATE_COLUMNS).subtract(stored)
+    return better_rows(state, batch.where("app_id IS NOT NULL"), ["app_id"], app_record_order(), STATE_COLUMNS[1:], APP_PAYLOAD)
 
 
 def apply_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_number: int) -> bool:
@@ -39,7 +36,7 @@ def apply_batch(spark: SparkSession, state_path: str, batch: DataFrame, batch_nu
     table = state_table(state_path)
     if any(v == batch_number for v, _ in storage.committed_versions(spark, state_path)):
         return False
-    table.write(newer_records(table.read(spark), batch), batch_number)
+    table.write(newer_records(table.read(spark, among=batch), batch), batch_number)
     return True
 
 

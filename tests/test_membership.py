@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from dashgov import schemas
 from dashgov.operators.membership import possibly_among, without_keys
+from dashgov.session import run_folder
+from dashgov.sources.changes import ChangeTable
 
 
 def test_rows_of_a_set_pass_and_few_others(spark):
@@ -16,3 +19,12 @@ def test_rows_of_a_set_pass_and_few_others(spark):
     left = sorted((r.k or 0, r.x) for r in without_keys(rows, keys.select("k"), ["k"]).collect())
     assert left == sorted([(i, str(i)) for i in range(20_000) if i % 100 or i == 0] + [(i, str(i)) for i in range(1, 5)])
     assert without_keys(rows, keys.where("false"), ["k"]).count() == rows.count()
+
+
+def test_a_change_table_reads_the_newest_rows_of_a_few_keys(spark):
+    table = ChangeTable(f"{run_folder(spark, 'test-among')}/t", ("k",), schemas.struct_of(("k", schemas.L), ("x", schemas.S)))
+    for version in (1, 2):
+        table.write(spark.range(0, 10_000, version).select(F.col("id").alias("k"), F.lit(f"v{version}").alias("x")), version)
+    found = {r.k: r.x for r in table.read(spark, among=spark.range(10).select(F.col("id").alias("k"))).collect()}
+    assert len(found) < 50
+    assert [found[k] for k in range(10)] == ["v2", "v1"] * 5
