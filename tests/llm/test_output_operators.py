@@ -35,6 +35,18 @@ def test_cached_words_give_the_ids_of_the_whole_text(name):
     assert WordEncoder(path).encode(texts) == ids_of(path, texts)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_many_at_a_time(name, monkeypatch):
+    r, path, asked = random.Random(7), tokenizer_file(name), []
+    words = ["".join(r.choices("abcdefghié", k=8)) for _ in range(3000)]
+    # Made-up lines: marks after words, single and double line breaks, blanks before and after them.
+    text = "".join(w + r.choice([" ", " ", ", ", ".\n", "!?) ", "\n\n", " \n", "\n ", "\n\n\n"]) for w in words)
+    encoder, known = WordEncoder(path), WordEncoder._ids
+    monkeypatch.setattr(WordEncoder, "_ids", lambda self, texts: asked.extend(texts) or known(self, texts))
+    assert encoder.encode([text, "", words[0], text.replace("\n\n", " ")]) == ids_of(path, [text, "", words[0], text.replace("\n\n", " ")])
+    assert len(asked) < 1500
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_token_files_round_trip(spark, bits):
     ids = np.random.default_rng(0).integers(0, 1 << 16, 1003)
