@@ -47,6 +47,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int, w
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                     ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] * with_ids)])
+        pa.default_memory_pool().release_unused()  # the worker may serve other jobs next
 
     return docs.select("doc_id", "text").mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
