@@ -29,7 +29,7 @@ from dashgov.llm.shingles import mix, shingles
 from dashgov.llm.words import broadcast_if_small
 from dashgov.operators.graph import connected_components
 from dashgov.operators.membership import possibly_among, without_keys
-from dashgov.session import materialize
+from dashgov.session import materialize, remove_own_folder
 
 # The largest size in a band over the smallest.
 BAND = 1.5
@@ -178,11 +178,13 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members")) \
         .where(F.col("n") > 1)
     one_each, _ = materialize(shared.groupBy("n", "members").agg(F.min("mark").alias("mark")).select("mark"), "chosen-blocks")
-    groups, _ = materialize(possibly_among(marks, one_each, ["mark"]).join(one_each, "mark"), "shared-blocks")
+    groups, groups_folder = materialize(possibly_among(marks, one_each, ["mark"]).join(one_each, "mark"), "shared-blocks")
     wanted, _ = materialize(groups.select(F.col("node").alias("doc_id")).distinct(), "candidates")
-    sets, _ = materialize(_shingle_sets(docs.join(broadcast_if_small(wanted, 2_000_000), "doc_id", "left_semi"), words),
-                          "shingle-sets")
-    links = _links(groups, sets, percent)
+    sets, sets_folder = materialize(_shingle_sets(docs.join(broadcast_if_small(wanted, 2_000_000), "doc_id", "left_semi"), words),
+                                    "shingle-sets")
+    links = _links(groups, sets, percent)  # tables of their own
+    for folder in (groups_folder, sets_folder):
+        remove_own_folder(docs.sparkSession, folder)
     ids = classes.join(connected_components(links, wanted.select(F.col("doc_id").alias("node"))), "node", "left") \
         .select("content", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     return sketches.select("doc_id", "n_shingles", "content").join(ids, ["content", "n_shingles"], "left") \
